@@ -3,7 +3,8 @@
 Layout: ``<root>/queue=<name>/part-*.parquet``.  A segment (one file) holds at
 most ``max_messages`` rows.  Every message keeps its publish order ``seq``, the
 broker time ``enqueued_at`` and its raw ``body``; routing columns and message
-properties are kept when the publisher has them.  Publishing also stores each
+properties are kept when the publisher has them; ``origin_queue`` names the
+queue a dead-lettered message came from.  Publishing also stores each
 message's consumer batch ``(slot, chunk)``: ``slot`` is the time slot of
 ``time_limit_ms`` (aligned to the epoch) and ``chunk`` cuts a slot's messages,
 in seq order, into groups of at most ``max_messages`` - the stored form of
@@ -42,6 +43,7 @@ SEGMENT_SCHEMA = T.StructType(
         T.StructField("redelivered", T.BooleanType(), True),
         T.StructField("properties", PROPERTIES_SCHEMA, True),
         T.StructField("body", T.StringType(), True),
+        T.StructField("origin_queue", T.StringType(), True),
         T.StructField("slot", T.LongType(), True),
         T.StructField("chunk", T.IntegerType(), True),
     ]
@@ -73,6 +75,7 @@ def _complete(messages: DataFrame) -> DataFrame:
         "routing_key": F.col("queue"),
         "redelivered": F.lit(False),
         "properties": F.lit(None).cast(PROPERTIES_SCHEMA),
+        "origin_queue": F.lit(None).cast("string"),
     }
     out = messages
     for name, value in defaults.items():
@@ -112,8 +115,9 @@ def publish(
 
 def read_log(spark: SparkSession, root: str, queue: str | None = None) -> DataFrame:
     """The stored messages of one queue (or all queues) as a static table."""
-    reader = spark.read.schema(LOG_SCHEMA).option("basePath", root)
-    return reader.parquet(queue_path(root, queue) if queue is not None else root)
+    if queue is None:
+        return spark.read.schema(LOG_SCHEMA).parquet(root)
+    return spark.read.schema(SEGMENT_SCHEMA).parquet(queue_path(root, queue)).withColumn("queue", F.lit(queue))
 
 
 def read_queue_stream(
@@ -125,17 +129,17 @@ def read_queue_stream(
     """A queue (or every queue) as an unbounded table of stored messages.
 
     Each micro-batch admits at most ``segments_per_batch`` new segments, so it
-    holds at most ``segments_per_batch * max_messages`` messages.  The stream
-    replays from its checkpoint after a failure; see ``streaming.runner``.
+    holds at most ``segments_per_batch * max_messages`` messages.  One queue is
+    read from its own folder, so no other queue's segment is ever listed.  The
+    stream replays from its checkpoint after a failure; see ``streaming.runner``.
     """
     if segments_per_batch < 1:
         raise ValueError("segments_per_batch must be at least 1")
-    reader = (
-        spark.readStream.schema(LOG_SCHEMA)
-        .option("basePath", root)
-        .option("maxFilesPerTrigger", segments_per_batch)
-    )
-    return reader.parquet(queue_path(root, queue) if queue is not None else root)
+    if queue is None:
+        reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", segments_per_batch)
+        return reader.parquet(root)
+    reader = spark.readStream.schema(SEGMENT_SCHEMA).option("maxFilesPerTrigger", segments_per_batch)
+    return reader.parquet(queue_path(root, queue)).withColumn("queue", F.lit(queue))
 
 
 def select_queue(log: DataFrame, queue: str) -> DataFrame:
