@@ -1,145 +1,187 @@
 """Ordered scans that stay balanced when one key holds most of the rows.
 
 A window ``PARTITION BY key ORDER BY ...`` sends every row of a key to one task.
-One queue or one customer may hold a third of a log, so the scans here range
-partition on ``(keys, order)`` instead: Spark samples the data and cuts it into
-partitions of similar size, splitting a hot key over as many partitions as it
-needs.  Each partition is scanned on its own, and the few values that must
-cross a partition boundary travel in a small table with a proven bound:
-
-* at most ``n_partitions + n_keys - 1`` ``(partition, key)`` pairs exist,
-  because every partition is one contiguous range of the sorted data; and
-* exactly one "last row" exists per partition.
-
-The partition count comes from ``spark.sql.shuffle.partitions`` unless given.
+One queue or one customer may hold a third of a log, so the scans here first
+cut the sorted order of ``(keys, order)`` into ``n`` contiguous *range buckets*
+of similar size, splitting a hot key over as many buckets as it needs:
+
+1. a small sample of the sort columns gives ``n - 1`` cut points (at most a
+   few thousand values reach the driver);
+2. every row's bucket is a pure function of its own values (a binary search
+   over the cut points written as an expression), so a recomputed task after an
+   executor loss puts every row in the same bucket again;
+3. each scan runs per ``(bucket, key)``, and the few values that must cross a
+   bucket boundary travel in a broadcast table with a proven bound: at most
+   ``n + n_keys - 1`` ``(bucket, key)`` pairs exist, and exactly one "last row"
+   exists per bucket.
+
+``order`` must make the sort total within a key (end it with a unique column).
+The bucket count defaults to ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PID = "_range_pid"
+BUCKET = "_range_bucket"
+SAMPLE_PER_BUCKET = 32
 
 
-def _partitions(df: DataFrame, n: int | None) -> int:
+def _buckets(df: DataFrame, n: int | None) -> int:
     if n is not None:
-        return n
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def range_split(df: DataFrame, keys: list[str], order: list[str], n: int | None = None) -> DataFrame:
-    """``df`` range partitioned and sorted on ``keys + order``, tagged with its partition."""
-    cols = [F.col(c) for c in keys + order]
-    return (
-        df.repartitionByRange(_partitions(df, n), *cols)
-        .sortWithinPartitions(*cols)
-        .withColumn(PID, F.spark_partition_id())
-    )
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+        return max(1, n)
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _less(cols: list[str], point: tuple) -> Column:
+    """Lexicographic ``(cols) < point`` with nulls first, as Spark sorts ascending."""
+    result = F.lit(False)
+    for i in reversed(range(len(cols))):
+        c, v = F.col(cols[i]), point[i]
+        if v is None:
+            lt, eq = F.lit(False), c.isNull()
+        else:
+            lt, eq = c.isNull() | (c < F.lit(v)), c.eqNullSafe(F.lit(v))
+        result = lt | (eq & result)
+    return result
+
+
+def _search(cols: list[str], cuts: list[tuple], lo: int, hi: int) -> Column:
+    """Bucket index in [lo, hi] for rows, by binary search over ``cuts[lo:hi]``."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(_less(cols, cuts[mid]), _search(cols, cuts, lo, mid)).otherwise(_search(cols, cuts, mid + 1, hi))
+
+
+def cut_points(df: DataFrame, cols: list[str], n: int, seed: int = 17) -> list[tuple]:
+    """``n - 1`` ascending cut points that split ``cols`` into ``n`` ranges of similar size."""
+    if n <= 1:
+        return []
+    narrow = df.select(*cols)
+    total = narrow.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, SAMPLE_PER_BUCKET * n / total)
+    sample = narrow.sample(False, fraction, seed).orderBy(*cols).collect()
+    if not sample:
+        return []
+    cuts: list[tuple] = []
+    for i in range(1, n):
+        point = tuple(sample[min(len(sample) - 1, math.floor(i * len(sample) / n))])
+        if not cuts or point != cuts[-1]:
+            cuts.append(point)
+    return cuts
+
+
+def with_range_bucket(df: DataFrame, keys: list[str], order: list[str], n: int | None = None) -> DataFrame:
+    """``df`` with ``_range_bucket``: its range of the sorted ``keys + order``.
+
+    Timestamps are compared as epoch microseconds, so cut points do not pass
+    through Python date-time conversion.
+    """
+    from pyspark.sql import types as T
+
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    sort_cols = []
+    staged = df
+    for i, c in enumerate(keys + order):
+        if isinstance(kinds[c], (T.TimestampType, T.TimestampNTZType)):
+            staged = staged.withColumn(f"_rb{i}", F.unix_micros(F.col(c).cast("timestamp")))
+            sort_cols.append(f"_rb{i}")
+        else:
+            sort_cols.append(c)
+    cuts = cut_points(staged, sort_cols, _buckets(df, n))
+    bucketed = staged.withColumn(BUCKET, _search(sort_cols, cuts, 0, len(cuts)).cast("int"))
+    return bucketed.drop(*[c for c in sort_cols if c.startswith("_rb")])
+
+
+def _join_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     cond = F.lit(True)
     for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
+        cond = cond & left[c].eqNullSafe(right[f"_s_{c}"])
     return cond
 
 
+def _side(stats: DataFrame, cols: list[str], extra: list[str]) -> DataFrame:
+    return F.broadcast(stats.select(*[F.col(c).alias(f"_s_{c}") for c in cols], *extra))
+
+
 def position_in_group(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    out: str = "position",
-    n: int | None = None,
+    df: DataFrame, keys: list[str], order: list[str], out: str = "position", n: int | None = None
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its ``keys`` group in ``order``.
 
-    ``order`` must be a total order within a group (end it with a unique column).
     Meant for few keys (queues): the broadcast offset table has at most
-    ``n_partitions + n_keys - 1`` rows.
+    ``n_buckets + n_keys - 1`` rows.
     """
-    ranged = range_split(df, keys, order, n).withColumn("_mid", F.monotonically_increasing_id())
-    stats = ranged.groupBy(PID, *keys).agg(
-        F.min("_mid").alias("_first_mid"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    stats = F.broadcast(stats.select(*[F.col(c).alias(f"_s_{c}") for c in [PID, *keys]], "_first_mid", "_before"))
-    cond = F.lit(True)
-    for c in [PID, *keys]:
-        cond = cond & ranged[c].eqNullSafe(F.col(f"_s_{c}"))
-    joined = ranged.join(stats, cond, "inner")
-    result = joined.withColumn(out, F.col("_mid") - F.col("_first_mid") + F.col("_before"))
-    return result.drop("_mid", "_first_mid", "_before", PID, *[f"_s_{c}" for c in [PID, *keys]])
+    b = with_range_bucket(df, keys, order, n)
+    local = Window.partitionBy(BUCKET, *keys).orderBy(*order)
+    scanned = b.withColumn("_local", F.row_number().over(local) - 1)
+    stats = b.groupBy(BUCKET, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    cols = [BUCKET, *keys]
+    side = _side(stats, cols, ["_before"])
+    joined = scanned.join(side, _join_on(scanned, side, cols), "left")
+    result = joined.withColumn(out, (F.col("_local") + F.coalesce(F.col("_before"), F.lit(0))).cast("long"))
+    return result.drop("_local", "_before", BUCKET, *[f"_s_{c}" for c in cols])
 
 
 def running_max_before(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    value: str,
-    out: str,
-    n: int | None = None,
+    df: DataFrame, keys: list[str], order: list[str], value: str, out: str, n: int | None = None
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among earlier rows (in ``order``) of the same key.
 
-    Null for the first row of a key.  Within a partition a bounded window does
-    the scan; the maximum of all earlier partitions for the same key comes from
-    a broadcast table of at most ``n_partitions + n_keys - 1`` rows, so this too
-    is meant for few keys (queues).
+    Null for the first row of a key.  Meant for few keys (queues): the
+    broadcast carry table has at most ``n_buckets + n_keys - 1`` rows.
     """
-    ranged = range_split(df, keys, order, n)
-    local = Window.partitionBy(PID, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = ranged.withColumn("_local_max", F.max(value).over(local))
-    stats = ranged.groupBy(PID, *keys).agg(F.max(value).alias("_part_max"))
-    earlier = Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_carry", F.max("_part_max").over(earlier)).drop("_part_max")
-    stats = F.broadcast(stats.select(*[F.col(c).alias(f"_s_{c}") for c in [PID, *keys]], "_carry"))
-    cond = F.lit(True)
-    for c in [PID, *keys]:
-        cond = cond & scanned[c].eqNullSafe(F.col(f"_s_{c}"))
-    joined = scanned.join(stats, cond, "left")
+    b = with_range_bucket(df, keys, order, n)
+    local = Window.partitionBy(BUCKET, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = b.withColumn("_local_max", F.max(value).over(local))
+    stats = b.groupBy(BUCKET, *keys).agg(F.max(value).alias("_bucket_max"))
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_carry", F.max("_bucket_max").over(earlier))
+    cols = [BUCKET, *keys]
+    side = _side(stats, cols, ["_carry"])
+    joined = scanned.join(side, _join_on(scanned, side, cols), "left")
     result = joined.withColumn(out, F.greatest(F.col("_local_max"), F.col("_carry")))
-    return result.drop("_local_max", "_carry", PID, *[f"_s_{c}" for c in [PID, *keys]])
+    return result.drop("_local_max", "_carry", BUCKET, *[f"_s_{c}" for c in cols])
 
 
 def previous_in_group(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    values: list[str],
-    prefix: str = "prev_",
+    df: DataFrame, keys: list[str], order: list[str], values: list[str], prefix: str = "prev_",
     n: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + v`` for each of ``values``: the row just before in the same key group.
 
     Works for any number of keys (customers): the only table that crosses
-    partitions holds one row per partition, the partition's last row.  A row
-    with no predecessor gets nulls and ``prefix + 'exists'`` false.
+    buckets holds one row per bucket, its last row.  ``prefix + 'exists'`` tells
+    whether a predecessor exists.
     """
-    ranged = range_split(df, keys, order, n)
-    w = Window.partitionBy(PID).orderBy(*[F.col(c) for c in keys + order])
-    key_struct = F.struct(*[F.col(c) for c in keys])
-    scanned = ranged.withColumn("_prev_key", F.lag(key_struct).over(w))
+    b = with_range_bucket(df, keys, order, n)
+    local = Window.partitionBy(BUCKET, *keys).orderBy(*order)
+    scanned = b.withColumn("_first", F.row_number().over(local) == 1)
     for v in values:
-        scanned = scanned.withColumn(f"_lag_{v}", F.lag(F.col(v)).over(w))
-    scanned = scanned.withColumn("_first_in_part", F.row_number().over(w) == 1)
+        scanned = scanned.withColumn(f"_lag_{v}", F.lag(F.col(v)).over(local))
 
+    key_struct = F.struct(*[F.col(c) for c in keys])
     ordering = F.struct(*[F.col(c) for c in keys + order])
-    last = ranged.groupBy(PID).agg(
+    last = b.groupBy(BUCKET).agg(
         F.max_by(F.struct(key_struct.alias("k"), *[F.col(v) for v in values]), ordering).alias("_last")
     )
-    chain = Window.orderBy(PID)
-    last = last.select(F.col(PID).alias("_b_pid"), F.lag("_last").over(chain).alias("_carry"))
-    joined = scanned.join(F.broadcast(last), scanned[PID] == F.col("_b_pid"), "left")
+    chain = Window.orderBy(BUCKET)
+    # One row per bucket, so this single-partition window is small by construction.
+    carry = last.select(F.col(BUCKET).alias("_c_bucket"), F.lag("_last").over(chain).alias("_carry"))
+    joined = scanned.join(F.broadcast(carry), scanned[BUCKET] == F.col("_c_bucket"), "left")
 
-    carry_ok = F.col("_first_in_part") & F.col("_carry").isNotNull() & F.col("_carry.k").eqNullSafe(key_struct)
-    local_ok = (~F.col("_first_in_part")) & F.col("_prev_key").eqNullSafe(key_struct)
-    out = joined.withColumn(f"{prefix}exists", carry_ok | local_ok)
+    from_carry = F.col("_first") & F.col("_carry").isNotNull() & F.col("_carry.k").eqNullSafe(key_struct)
+    out = joined.withColumn(f"{prefix}exists", ~F.col("_first") | from_carry)
     for v in values:
         out = out.withColumn(
-            f"{prefix}{v}",
-            F.when(local_ok, F.col(f"_lag_{v}")).when(carry_ok, F.col(f"_carry.{v}")),
+            f"{prefix}{v}", F.when(~F.col("_first"), F.col(f"_lag_{v}")).when(from_carry, F.col(f"_carry.{v}"))
         )
-    drop = ["_prev_key", "_first_in_part", "_b_pid", "_carry", PID] + [f"_lag_{v}" for v in values]
-    return out.drop(*drop)
+    return out.drop("_first", "_c_bucket", "_carry", BUCKET, *[f"_lag_{v}" for v in values])
