@@ -496,3 +496,59 @@ def stream_queue_counts_complete(spark: SparkSession, tables_dir: str, segments_
     )
     q.awaitTermination()
     return spark.read.parquet(f"{run}/counts")
+
+
+MARK_SCHEMA = "version long, created_at timestamp, outbox_id long"
+
+
+def read_mark(spark: SparkSession, mark_dir: str):
+    """The stored high-water mark ``(version, created_at, outbox_id)``, or None before the first run."""
+    try:
+        marks = spark.read.schema(MARK_SCHEMA).parquet(mark_dir)
+        return marks.orderBy(F.col("version").desc()).first()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
+def publish_outbox_increment(
+    spark: SparkSession, outbox: DataFrame, root: str, mark_dir: str, max_messages: int = 1000
+) -> int:
+    """Publish the eligible outbox rows above the stored mark, then store the new mark.
+
+    Rows are ordered by ``(created_at, outbox_id)``; whole repeated rows share
+    that pair and so are published in the same run.  The mark is written only
+    after the append to the log has succeeded, so a failed run is retried in
+    full by the next one.  Returns the number of messages published.
+    """
+    mark = read_mark(spark, mark_dir)
+    messages = outbox_messages(outbox)
+    if mark is not None:
+        above = (F.col("enqueued_at") > F.lit(mark["created_at"])) | (
+            (F.col("enqueued_at") == F.lit(mark["created_at"])) & (F.col("seq") > F.lit(mark["outbox_id"]))
+        )
+        messages = messages.where(above)
+    top = messages.agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("enqueued_at", "seq")).alias("top")
+    ).first()
+    if top["n"] == 0:
+        return 0
+    publish(messages, root, max_messages=max_messages)
+    version = 0 if mark is None else mark["version"] + 1
+    spark.createDataFrame(
+        [(version, top["top"]["enqueued_at"], top["top"]["seq"])], MARK_SCHEMA
+    ).write.mode("overwrite").parquet(f"{mark_dir}/version={version}")
+    return int(top["n"])
+
+
+def land_csv_stream(
+    spark: SparkSession, root: str, out: str, checkpoint: str, segments_per_batch: int = 1,
+    after_write=None, time_limit_ms: int | None = None,
+):
+    """Start (``time_limit_ms`` set) or drain (unset) the CSV landing consumer of every queue."""
+    stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch)
+    handlers = [H.csv_sink(out, after_write=after_write)]
+    if time_limit_ms is None:
+        return drain(stream, handlers, checkpoint)
+    return start(stream, handlers, checkpoint, time_limit_ms=time_limit_ms)
