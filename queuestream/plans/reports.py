@@ -300,3 +300,12 @@ def queue_batch_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.first("max_messages").alias("max_messages"),
         F.first("time_limit_ms").alias("time_limit_ms"),
     ).drop("slot", "chunk")
+
+
+def connector_batches(
+    spark: SparkSession, tables_dir: str, max_messages: int = 1000, time_limit_ms: int = 1000
+) -> DataFrame:
+    """Batches as a live consumer forms them: each batch's clock starts at its first message."""
+    from queuestream.operators.connector import connector_batches as batches
+
+    return batches(_log(spark, tables_dir), max_messages, time_limit_ms)
