@@ -153,10 +153,12 @@ def foreach_batch_type_totals(spark: SparkSession, tables_dir: str, segments_per
 
     def totals(df: DataFrame) -> DataFrame:
         d = decode(df, "body", keep=["seq"])
-        return d.groupBy("type").agg(
+        # An undecodable message counts under a null type, with no amounts.
+        ok = ~F.col("is_corrupt")
+        return d.groupBy(F.when(ok, F.col("type")).alias("type")).agg(
             F.count(F.lit(1)).alias("n_messages"),
-            F.sum("Transaction.BaseAmount").cast("long").alias("base_amount"),
-            F.sum("Transaction.CustomerAmount").cast("long").alias("customer_amount"),
+            F.sum(F.when(ok, F.col("Transaction.BaseAmount"))).cast("long").alias("base_amount"),
+            F.sum(F.when(ok, F.col("Transaction.CustomerAmount"))).cast("long").alias("customer_amount"),
         )
 
     drain(stream, [H.table_sink(f"{run}/totals", totals)], f"{run}/checkpoint")

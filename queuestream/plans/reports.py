@@ -309,3 +309,26 @@ def connector_batches(
     from queuestream.operators.connector import connector_batches as batches
 
     return batches(_log(spark, tables_dir), max_messages, time_limit_ms)
+
+
+def customer_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Customers grouped into behaviour segments by volume, type mix, amounts, timing and tenure."""
+    from queuestream.operators.segments import customer_clusters as clusters
+
+    return clusters(
+        _log(spark, tables_dir), table(spark, tables_dir, "customer_accounts"), table(spark, tables_dir, "event_types"), k
+    )
+
+
+def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per queue, forecast hourly message volume for the day after the log ends."""
+    from queuestream.operators.segments import volume_forecast as forecast
+
+    return forecast(_log(spark, tables_dir))
+
+
+def stream_late_dropped(spark: SparkSession, tables_dir: str, delay_s: float = 3600.0) -> DataFrame:
+    """Messages an event-time stream aggregation with a one-hour watermark would drop as late."""
+    from queuestream.operators.segments import watermark_late
+
+    return watermark_late(_log(spark, tables_dir), delay_s)
