@@ -44,17 +44,28 @@ def valid(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def first_copies(df: DataFrame, id_col: str = "id", order_col: str = "seq") -> DataFrame:
-    """Keep, per non-null ``id_col``, the row of lowest ``order_col``; null ids all stay."""
+    """Keep, per non-null ``id_col``, the row of lowest ``order_col``; rows with a null id all stay.
+
+    One aggregate does both: rows group by their id, or by their own
+    ``order_col`` when the id is null, so null ids never form one big group.
+    """
     cols = df.columns
-    keyed = df.where(F.col(id_col).isNotNull())
-    first = keyed.groupBy(id_col).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_r"))
-    first = first.select(*[F.col("_r")[c].alias(c) for c in cols])
-    return first.unionByName(df.where(F.col(id_col).isNull()))
+    key = F.struct(
+        F.col(id_col).alias("id"), F.when(F.col(id_col).isNull(), F.col(order_col)).alias("own")
+    )
+    first = df.groupBy(key.alias("_key")).agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order_col)).alias("_r")
+    )
+    return first.select(*[F.col("_r")[c].alias(c) for c in cols])
 
 
 def events(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per event: non-corrupt, re-sent copies collapsed to the lowest seq."""
-    return first_copies(valid(log, keep))
+    """One row per event: non-corrupt, re-sent copies collapsed to the lowest seq.
+
+    The raw body is dropped before the copies are collapsed, so it is never shuffled.
+    """
+    v = valid(log, keep)
+    return first_copies(v.drop("body") if "body" in v.columns else v)
 
 
 __all__ = ["ENVELOPE_FIELDS", "decoded", "valid", "events", "first_copies", "with_event_columns"]
