@@ -114,7 +114,8 @@ def watermark_late(log: DataFrame, delay_s: float = 3600.0) -> DataFrame:
     whole log is a range-bucketed scan, so no task holds the log.
     """
     v = valid(log, keep=["seq", "queue", "body"]).where(F.col("event_ts").isNotNull())
-    narrow = v.select("seq", "queue", "type", "event_ts", F.lit(0).alias("_all"))
+    # The scan samples, then reads its input again; keep one narrow copy instead of re-decoding.
+    narrow = v.select("seq", "queue", "type", "event_ts", F.lit(0).alias("_all")).checkpoint(eager=True)
     scanned = running_max_before(narrow, ["_all"], ["seq"], "event_ts", "_ahead")
     watermark = F.timestamp_micros(F.unix_micros("_ahead") - F.lit(int(delay_s * 1_000_000)))
     late = scanned.withColumn("watermark_ts", watermark).where(F.col("event_ts") < F.col("watermark_ts"))

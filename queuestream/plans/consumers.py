@@ -41,6 +41,18 @@ FLAT_CSV_SCHEMA = T.StructType(
 )
 
 
+def default_segments(spark: SparkSession, segments_per_batch: int | None) -> int:
+    """Segments per micro-batch: the caller's choice, else four per core of the cluster.
+
+    Tying the default to the cluster's parallelism keeps every core busy in each
+    micro-batch, so the number of batches - and their fixed cost - does not grow
+    with the cluster.
+    """
+    if segments_per_batch is not None:
+        return segments_per_batch
+    return max(1, 4 * spark.sparkContext.defaultParallelism)
+
+
 def land_log(
     spark: SparkSession, tables_dir: str, run: str, max_messages: int = 1000, time_limit_ms: int | None = 1000
 ) -> str:
@@ -61,11 +73,11 @@ def merged_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def _consume_with_preview(
     spark: SparkSession, tables_dir: str, job: str, queue: str, max_messages: int, time_limit_ms: int | None,
-    segments_per_batch: int,
+    segments_per_batch: int | None,
 ) -> str:
     run = new_run_dir(spark, job)
     root = land_log(spark, tables_dir, run, max_messages, time_limit_ms)
-    stream = read_queue_stream(spark, root, queue, segments_per_batch=segments_per_batch)
+    stream = read_queue_stream(spark, root, queue, segments_per_batch=default_segments(spark, segments_per_batch))
     decoded = decode(stream, "body", keep=["seq", "queue", "enqueued_at", "slot", "chunk", "body"])
     drain(
         decoded,
@@ -77,7 +89,7 @@ def _consume_with_preview(
 
 def consume_preview_count(
     spark: SparkSession, tables_dir: str, queue: str = WAGERS, max_messages: int = 1000,
-    time_limit_ms: int = 1000, segments_per_batch: int = 16,
+    time_limit_ms: int = 1000, segments_per_batch: int | None = None,
 ) -> DataFrame:
     """Consume one queue, preview each batch and record its size: first_seq, last_seq, n_rows."""
     run = _consume_with_preview(
@@ -88,7 +100,7 @@ def consume_preview_count(
 
 def batch_preview(
     spark: SparkSession, tables_dir: str, queue: str = WAGERS, max_messages: int = 1000,
-    time_limit_ms: int = 1000, segments_per_batch: int = 16, n: int = 20,
+    time_limit_ms: int = 1000, segments_per_batch: int | None = None, n: int = 20,
 ) -> DataFrame:
     """The ``n`` lowest-seq messages of every batch, bodies in full."""
     run = _consume_with_preview(
@@ -120,12 +132,12 @@ def microbatch_max_messages(
 
 
 def batch_cache(
-    spark: SparkSession, tables_dir: str, queue: str = WAGERS, segments_per_batch: int = 8
+    spark: SparkSession, tables_dir: str, queue: str = WAGERS, segments_per_batch: int | None = None
 ) -> DataFrame:
     """Per micro-batch: rows counted, rows landed and rows read from the source, which agree."""
     run = new_run_dir(spark, "batch_cache")
     root = land_log(spark, tables_dir, run, 1000, 1000)
-    stream = read_queue_stream(spark, root, queue, segments_per_batch=segments_per_batch)
+    stream = read_queue_stream(spark, root, queue, segments_per_batch=default_segments(spark, segments_per_batch))
 
     def count_and_land(df: DataFrame, batch_id: int) -> None:
         n_rows = df.count()
@@ -145,11 +157,11 @@ def batch_cache(
     return handled.join(read, "batch_id", "left").select("first_seq", "n_rows", "n_landed", "n_read")
 
 
-def foreach_batch_type_totals(spark: SparkSession, tables_dir: str, segments_per_batch: int = 8) -> DataFrame:
+def foreach_batch_type_totals(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """User code totals each micro-batch per type; partial totals are summed over batches."""
     run = new_run_dir(spark, "foreach_batch_type_totals")
     root = land_log(spark, tables_dir, run)
-    stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
 
     def totals(df: DataFrame) -> DataFrame:
         d = decode(df, "body", keep=["seq"])
@@ -176,20 +188,20 @@ def read_landed_csv(spark: SparkSession, out: str) -> DataFrame:
     return landed.select(*[f.name for f in FLAT_CSV_SCHEMA.fields])
 
 
-def land_queue_as_csv(spark: SparkSession, tables_dir: str, segments_per_batch: int = 8) -> DataFrame:
+def land_queue_as_csv(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """Consume every queue, decode and flatten, land CSV per batch, and read it back."""
     run = new_run_dir(spark, "land_queue_as_csv")
     root = land_log(spark, tables_dir, run)
-    stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
     drain(stream, [H.csv_sink(f"{run}/csv")], f"{run}/checkpoint")
     return read_landed_csv(spark, f"{run}/csv")
 
 
-def land_parquet_by_date(spark: SparkSession, tables_dir: str, segments_per_batch: int = 8) -> DataFrame:
+def land_parquet_by_date(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """Consume every queue and land valid envelopes partitioned by queue and event date."""
     run = new_run_dir(spark, "land_parquet_by_date")
     root = land_log(spark, tables_dir, run)
-    stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
     drain(stream, [H.parquet_by_date_sink(f"{run}/table")], f"{run}/checkpoint")
     landed = spark.read.parquet(f"{run}/table")
     cols = ["queue", "event_date", "seq", *ENVELOPE_STRING_FIELDS,
@@ -197,7 +209,7 @@ def land_parquet_by_date(spark: SparkSession, tables_dir: str, segments_per_batc
     return landed.select(*[F.col(c) for c in cols]).withColumn("event_date", F.col("event_date").cast("date"))
 
 
-def drain_backlog_once(spark: SparkSession, tables_dir: str, segments_per_batch: int = 8) -> DataFrame:
+def drain_backlog_once(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """Drain every queue and stop; a second run on the same checkpoint delivers nothing."""
     run = new_run_dir(spark, "drain_backlog_once")
     root = land_log(spark, tables_dir, run)
@@ -212,7 +224,7 @@ def drain_backlog_once(spark: SparkSession, tables_dir: str, segments_per_batch:
         )
 
     for run_no in (1, 2):
-        stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch)
+        stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
         drain(stream, [delivered(run_no)], checkpoint)
     parts = spark.read.parquet(f"{run}/delivered")
     return parts.groupBy(F.col("run").cast("int").alias("run"), "queue").agg(
@@ -221,11 +233,11 @@ def drain_backlog_once(spark: SparkSession, tables_dir: str, segments_per_batch:
     )
 
 
-def decode_with_quarantine(spark: SparkSession, tables_dir: str, segments_per_batch: int = 8) -> DataFrame:
+def decode_with_quarantine(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """Split consumed messages into an envelope table and a quarantine of corrupt bodies."""
     run = new_run_dir(spark, "decode_with_quarantine")
     root = land_log(spark, tables_dir, run)
-    stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
 
     def split(df: DataFrame, batch_id: int) -> None:
         d = decode(df, "body", keep=["seq", "queue", "enqueued_at", "body"])
@@ -245,11 +257,11 @@ def decode_with_quarantine(spark: SparkSession, tables_dir: str, segments_per_ba
 DEAD_LETTER = "dead-letter"
 
 
-def dead_letter_requeue(spark: SparkSession, tables_dir: str, segments_per_batch: int = 8) -> DataFrame:
+def dead_letter_requeue(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """Move corrupt messages, body and origin intact, to the log's dead-letter queue."""
     run = new_run_dir(spark, "dead_letter_requeue")
     root = land_log(spark, tables_dir, run)
-    stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch).where(
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch)).where(
         F.col("queue") != DEAD_LETTER
     )
 
@@ -267,7 +279,7 @@ def dead_letter_requeue(spark: SparkSession, tables_dir: str, segments_per_batch
     )
 
 
-def upsert_latest_by_id(spark: SparkSession, tables_dir: str, segments_per_batch: int = 8) -> DataFrame:
+def upsert_latest_by_id(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """Keep the latest version of each envelope id, merged batch by batch.
 
     Each batch stores its own latest-per-id rows under its batch folder (a
@@ -276,7 +288,7 @@ def upsert_latest_by_id(spark: SparkSession, tables_dir: str, segments_per_batch
     """
     run = new_run_dir(spark, "upsert_latest_by_id")
     root = land_log(spark, tables_dir, run)
-    stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
     cols = ["id", "seq", "enqueued_at", "queue", "type", "customerid", "base_amount"]
 
     def latest(df: DataFrame) -> DataFrame:
@@ -296,11 +308,11 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col("_r")[c].alias(c) for c in cols])
 
 
-def customer_activity_upsert(spark: SparkSession, tables_dir: str, segments_per_batch: int = 8) -> DataFrame:
+def customer_activity_upsert(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """Per customer: messages, first and last activity and latest type, maintained per batch."""
     run = new_run_dir(spark, "customer_activity_upsert")
     root = land_log(spark, tables_dir, run)
-    stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
 
     def activity(df: DataFrame) -> DataFrame:
         d = jobs.decoded_stream(df).where(~F.col("is_corrupt") & F.col("customer").isNotNull())
@@ -460,11 +472,11 @@ def stream_enrich_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stream_running_customer_totals(spark: SparkSession, tables_dir: str, segments_per_batch: int = 8) -> DataFrame:
+def stream_running_customer_totals(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """Running per-customer totals; each batch upserts only the customers it changed."""
     run = new_run_dir(spark, "stream_running_customer_totals")
     root = land_log(spark, tables_dir, run)
-    stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
 
     def upsert(df: DataFrame, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
@@ -483,11 +495,11 @@ def stream_running_customer_totals(spark: SparkSession, tables_dir: str, segment
     return latest.select("customer", "_r.n_messages", "_r.base_amount", "_r.last_enqueued_at")
 
 
-def stream_queue_counts_complete(spark: SparkSession, tables_dir: str, segments_per_batch: int = 8) -> DataFrame:
+def stream_queue_counts_complete(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """The whole per-queue count table, rewritten after every batch."""
     run = new_run_dir(spark, "stream_queue_counts_complete")
     root = land_log(spark, tables_dir, run)
-    stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
 
     def rewrite(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{run}/counts")
@@ -549,8 +561,33 @@ def land_csv_stream(
     after_write=None, time_limit_ms: int | None = None,
 ):
     """Start (``time_limit_ms`` set) or drain (unset) the CSV landing consumer of every queue."""
-    stream = read_queue_stream(spark, root, segments_per_batch=segments_per_batch)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
     handlers = [H.csv_sink(out, after_write=after_write)]
     if time_limit_ms is None:
         return drain(stream, handlers, checkpoint)
     return start(stream, handlers, checkpoint, time_limit_ms=time_limit_ms)
+
+
+def merge_queues(
+    spark: SparkSession, tables_dir: str, names: tuple[str, ...] = (WAGERS, "wagers.retry"),
+    segments_per_batch: int | None = None,
+) -> DataFrame:
+    """Consume a main queue and its retry queue as one stream; each message is delivered once.
+
+    Each queue is read from its own folder and the streams are unioned, so a
+    name that differs only in case is never admitted.
+    """
+    run = new_run_dir(spark, "merge_queues")
+    root = land_log(spark, tables_dir, run)
+    streams = [read_queue_stream(spark, root, q, segments_per_batch=default_segments(spark, segments_per_batch))
+               for q in names]
+    merged = streams[0]
+    for s in streams[1:]:
+        merged = merged.unionByName(s)
+    q = (
+        merged.select("seq", "queue", "enqueued_at", "body").writeStream.format("parquet")
+        .option("path", f"{run}/out").option("checkpointLocation", f"{run}/checkpoint")
+        .outputMode("append").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/out")
