@@ -33,6 +33,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from queuestream.session import materialize
+
 from queuestream.operators.ordered import position_in_group
 
 SUMMARY_SCHEMA = "queue string, block long, entry_lo long, entry_hi long, exit long, has_next boolean"
@@ -119,7 +121,7 @@ def connector_batches(
         halo.withColumn("block", F.col("block") - 1).withColumn("own", F.lit(False))
     )
     # Both passes read the blocks; keep them once rather than recomputing positions.
-    blocks = blocks.checkpoint(eager=True)
+    blocks = materialize(blocks)
 
     _, summarize, _ = block_functions(max_messages, limit_us)
     summary = blocks.groupBy("queue", "block").applyInPandas(summarize, SUMMARY_SCHEMA).collect()

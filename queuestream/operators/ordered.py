@@ -8,8 +8,8 @@ of similar size, splitting a hot key over as many buckets as it needs:
 1. a small sample of the sort columns gives ``n - 1`` cut points (at most a
    few thousand values reach the driver);
 2. every row's bucket is a pure function of its own values (a binary search
-   over the cut points written as an expression), so a recomputed task after an
-   executor loss puts every row in the same bucket again;
+   over the cut points, as one higher-order expression), so a recomputed task
+   after an executor loss puts every row in the same bucket again;
 3. each scan runs per ``(bucket, key)``, and the few values that must cross a
    bucket boundary travel in a broadcast table with a proven bound: at most
    ``n + n_keys - 1`` ``(bucket, key)`` pairs exist, and exactly one "last row"
@@ -36,25 +36,32 @@ def _buckets(df: DataFrame, n: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _less(cols: list[str], point: tuple) -> Column:
-    """Lexicographic ``(cols) < point`` with nulls first, as Spark sorts ascending."""
-    result = F.lit(False)
-    for i in reversed(range(len(cols))):
-        c, v = F.col(cols[i]), point[i]
-        if v is None:
-            lt, eq = F.lit(False), c.isNull()
-        else:
-            lt, eq = c.isNull() | (c < F.lit(v)), c.eqNullSafe(F.lit(v))
-        result = lt | (eq & result)
-    return result
-
+def _bucket_of(cols: list[str], types: list, cuts: list[tuple]) -> Column:
+    """Number of cut points at or below each row's ``(cols)``: its bucket.
 
-def _search(cols: list[str], cuts: list[tuple], lo: int, hi: int) -> Column:
-    """Bucket index in [lo, hi] for rows, by binary search over ``cuts[lo:hi]``."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_less(cols, cuts[mid]), _search(cols, cuts, lo, mid)).otherwise(_search(cols, cuts, mid + 1, hi))
+    A binary search written as a Spark higher-order ``aggregate`` over an array
+    literal of the cut points: ``log2(n)`` struct comparisons per row, and
+    generated code of the same size for any number of buckets.
+    """
+    if not cuts:
+        return F.lit(0)
+    names = [f"c{i}" for i in range(len(cols))]
+    points = F.array(*[
+        F.struct(*[F.lit(v).cast(t).alias(nm) for v, t, nm in zip(cut, types, names)]) for cut in cuts
+    ])
+    key = F.struct(*[F.col(c).cast(t).alias(nm) for c, t, nm in zip(cols, types, names)])
+    steps = max(1, math.ceil(math.log2(len(cuts) + 1)))
+    start = F.struct(F.lit(0).alias("lo"), F.lit(len(cuts)).alias("hi"))
+
+    def step(acc, _):
+        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
+        open_range = acc["lo"] < acc["hi"]
+        at_or_below = F.element_at(points, mid + 1) <= key
+        lo = F.when(open_range & at_or_below, mid + 1).otherwise(acc["lo"])
+        hi = F.when(open_range & ~at_or_below, mid).otherwise(acc["hi"])
+        return F.struct(lo.alias("lo"), hi.alias("hi"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
 
 
 def cut_points(df: DataFrame, cols: list[str], n: int, seed: int = 17) -> list[tuple]:
@@ -95,7 +102,9 @@ def with_range_bucket(df: DataFrame, keys: list[str], order: list[str], n: int |
         else:
             sort_cols.append(c)
     cuts = cut_points(staged, sort_cols, _buckets(df, n))
-    bucketed = staged.withColumn(BUCKET, _search(sort_cols, cuts, 0, len(cuts)).cast("int"))
+    kinds_staged = {f.name: f.dataType for f in staged.schema.fields}
+    bucket = _bucket_of(sort_cols, [kinds_staged[c] for c in sort_cols], cuts)
+    bucketed = staged.withColumn(BUCKET, bucket.cast("int"))
     return bucketed.drop(*[c for c in sort_cols if c.startswith("_rb")])
 
 

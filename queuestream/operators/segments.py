@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from queuestream.session import materialize
+
 from queuestream.functions.times import MICROS_PER_HOUR, seconds_between, utc_date, utc_hour, utc_hour_of_day
 from queuestream.operators.messages import valid
 from queuestream.operators.ordered import running_max_before
@@ -115,7 +117,7 @@ def watermark_late(log: DataFrame, delay_s: float = 3600.0) -> DataFrame:
     """
     v = valid(log, keep=["seq", "queue", "body"]).where(F.col("event_ts").isNotNull())
     # The scan samples, then reads its input again; keep one narrow copy instead of re-decoding.
-    narrow = v.select("seq", "queue", "type", "event_ts", F.lit(0).alias("_all")).checkpoint(eager=True)
+    narrow = materialize(v.select("seq", "queue", "type", "event_ts", F.lit(0).alias("_all")))
     scanned = running_max_before(narrow, ["_all"], ["seq"], "event_ts", "_ahead")
     watermark = F.timestamp_micros(F.unix_micros("_ahead") - F.lit(int(delay_s * 1_000_000)))
     late = scanned.withColumn("watermark_ts", watermark).where(F.col("event_ts") < F.col("watermark_ts"))

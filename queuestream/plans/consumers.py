@@ -270,7 +270,7 @@ def dead_letter_requeue(spark: SparkSession, tables_dir: str, segments_per_batch
         dead = d.where(F.col("is_corrupt")).select(
             F.lit(DEAD_LETTER).alias("queue"), "seq", "enqueued_at", "body", F.col("queue").alias("origin_queue")
         )
-        publish(dead, root, time_limit_ms=None)
+        publish(dead, root)
 
     drain(stream, [requeue], f"{run}/checkpoint")
     return read_log(spark, root, DEAD_LETTER).select(

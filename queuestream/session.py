@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     When the setting is absent the session must be a local one (a test or a
     laptop run); a fresh folder under the system temporary directory is then
-    taken and recorded in the session.  On a cluster a missing setting is an
+    taken and recorded as the context's checkpoint folder.  On a cluster a missing setting is an
     error, because a machine-local folder would not survive losing that machine.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
@@ -31,9 +31,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not (spark.sparkContext.master or "").startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage")
     root = tempfile.mkdtemp(prefix="run-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
+    # spark.checkpoint.dir is fixed at start-up; the context's folder is settable.
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -43,3 +43,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in local:
         os.makedirs(local, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """``df`` written once to the checkpoint folder and read back, with its lineage cut.
+
+    Used where a job reads the same intermediate result several times, so the
+    work behind it (JSON decoding above all) is not repeated, and a lost
+    executor does not force that work to be redone.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
