@@ -129,3 +129,28 @@ def test_count_sink_partials_merge_to_stored_batches(spark):
     want = sorted(tuple(r) for r in want_df.select("first_seq", "last_seq", "n_rows").collect())
     assert got == want
     assert max(n for _, _, n in got) <= 3
+
+
+def test_sessions_split_at_exactly_the_gap(spark):
+    run = new_run_dir(spark, "test_sessions")
+    root, out, ck = f"{run}/log", f"{run}/out", f"{run}/ck"
+    t0 = START
+    gaps = [0, 30 * 60_000_000, 30 * 60_000_000 - 1, 10, 31 * 60_000_000]
+    rows, at = [], t0
+    for seq, g in enumerate(gaps):
+        at = at + dt.timedelta(microseconds=g)
+        # Made-up envelopes of one customer at chosen gaps.
+        body = f'{{"customerid":"C1","time":"{at.strftime("%Y-%m-%dT%H:%M:%S.%f")}0Z"}}'
+        rows.append(("q", seq, at, body))
+    publish(spark.createDataFrame(rows, "queue string, seq long, enqueued_at timestamp, body string"), root)
+    for r in range(2):
+        if r == 1:
+            jobs.flush(spark, root)
+        q = (jobs.sessions(read_queue_stream(spark, root, segments_per_batch=10)).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", ck).outputMode("append")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    got = sorted((r["session_start"], r["session_end"], r["n_messages"]) for r in spark.read.parquet(out).collect())
+    ts = [row[2].replace(tzinfo=None) for row in rows]
+    half = dt.timedelta(minutes=30)
+    assert got == [(ts[0], ts[0] + half, 1), (ts[1], ts[3] + half, 3), (ts[4], ts[4] + half, 1)]
