@@ -557,7 +557,7 @@ def publish_outbox_increment(
 
 
 def land_csv_stream(
-    spark: SparkSession, root: str, out: str, checkpoint: str, segments_per_batch: int = 1,
+    spark: SparkSession, root: str, out: str, checkpoint: str, segments_per_batch: int | None = None,
     after_write=None, time_limit_ms: int | None = None,
 ):
     """Start (``time_limit_ms`` set) or drain (unset) the CSV landing consumer of every queue."""
