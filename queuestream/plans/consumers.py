@@ -591,3 +591,17 @@ def merge_queues(
     )
     q.awaitTermination()
     return spark.read.parquet(f"{run}/out")
+
+
+def queue_read_stream(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
+    """Every queue consumed as one unbounded table and drained; the messages as delivered."""
+    run = new_run_dir(spark, "queue_read_stream")
+    root = land_log(spark, tables_dir, run)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
+    q = (
+        stream.select("queue", "seq", "enqueued_at", "body").writeStream.format("parquet")
+        .option("path", f"{run}/out").option("checkpointLocation", f"{run}/checkpoint")
+        .outputMode("append").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{run}/out")

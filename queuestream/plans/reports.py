@@ -332,3 +332,11 @@ def stream_late_dropped(spark: SparkSession, tables_dir: str, delay_s: float = 3
     from queuestream.operators.segments import watermark_late
 
     return watermark_late(_log(spark, tables_dir), delay_s)
+
+
+def envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shared events table as envelope JSON bodies: id and body, nulls written as JSON null."""
+    from queuestream.functions.envelope import encode
+    from queuestream.operators.publishing import events_envelopes
+
+    return encode(events_envelopes(table(spark, tables_dir, "events")), keep=["id"])
