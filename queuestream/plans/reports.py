@@ -9,6 +9,8 @@ from queuestream.functions.envelope import flatten
 from queuestream.operators import batching, customers, latency, offsets, quality, queues, sketches
 from queuestream.operators.messages import decoded, valid
 from queuestream.operators.quantiles import approx_quantiles
+from queuestream.sources.queue_log import merge_queues as merge_queue_tables
+from queuestream.sources.queue_log import select_queue
 from queuestream.sources.tables import table
 
 WAGERS = "wagers"
@@ -35,7 +37,7 @@ def event_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def queue_select(spark: SparkSession, tables_dir: str, queue: str = WAGERS) -> DataFrame:
     """The messages of one queue, matched exactly."""
-    return _log(spark, tables_dir).where(F.col("queue") == queue).select("seq", "enqueued_at", "body")
+    return select_queue(_log(spark, tables_dir), queue).select("seq", "enqueued_at", "body")
 
 
 def replay_from_time(
@@ -50,12 +52,8 @@ def replay_from_time(
 
 
 def merge_queues(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = (WAGERS, "wagers.retry")) -> DataFrame:
-    """A main queue and its retry queue as one table."""
-    return queues_merge(_log(spark, tables_dir), list(names))
-
-
-def queues_merge(log: DataFrame, names: list[str]) -> DataFrame:
-    return log.where(F.col("queue").isin(*names)).select("seq", "queue", "enqueued_at", "body")
+    """A main queue and its retry queue as one table (the static form of the merged stream)."""
+    return merge_queue_tables(_log(spark, tables_dir), list(names)).select("seq", "queue", "enqueued_at", "body")
 
 
 def queue_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
