@@ -367,3 +367,47 @@ def test_stream_aggregations(spark, case):
     assert sorted(r["id"] for r in got) == sorted(ids)
     by_seq = {x["seq"]: x for x in m.valid}
     assert all(by_seq[r["seq"]]["id"] == r["id"] for r in got)
+
+
+def test_stream_joins_windows_and_sessions(spark, case):
+    tables, m = case
+    placed = [x for x in m.messages if x["type"] == "wager-placed" and x["traceid"] is not None and x["event_ts"]]
+    settled = defaultdict(list)
+    for x in m.messages:
+        if x["type"] == "wager-settled" and x["traceid"] is not None and x["event_ts"] is not None:
+            settled[x["traceid"]].append(x)
+    want = [(p["seq"], s["seq"], p["traceid"], p["event_ts"], s["event_ts"], s["base"])
+            for p in placed for s in settled.get(p["traceid"], [])
+            if p["event_ts"] <= s["event_ts"] <= p["event_ts"] + dt.timedelta(days=4)]
+    assert rows_of(consumers.stream_trace_join(spark, tables)) == expect(want)
+
+    epoch = dt.datetime(1970, 1, 1)
+    slide = Counter()
+    for x in m.valid:
+        if x["event_ts"] is None:
+            continue
+        q15 = micros(x["event_ts"] - epoch) // (15 * 60_000_000)
+        for k in range(4):
+            slide[(q15 - k, x["queue"])] += 1
+    want = [(epoch + dt.timedelta(minutes=15 * w), epoch + dt.timedelta(minutes=15 * w + 60), q, n)
+            for (w, q), n in slide.items()]
+    assert rows_of(consumers.stream_sliding_volume(spark, tables)) == expect(want)
+
+    per = defaultdict(list)
+    for x in m.valid:
+        if x["event_ts"] is not None and x["customer"] is not None:
+            per[x["customer"]].append(x["event_ts"])
+    want, gap = [], dt.timedelta(minutes=30)
+    for c, ts in per.items():
+        ts.sort()
+        start = prev = ts[0]
+        n = 0
+        for t in ts:
+            if t - prev >= gap:
+                want.append((c, start, prev + gap, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        want.append((c, start, prev + gap, n))
+    assert rows_of(consumers.stream_sessions(spark, tables)) == expect(want)
+
+    assert rows_of(consumers.stream_enrich_customers(spark, tables)) == rows_of(reports.customer_enrichment(spark, tables))
