@@ -89,8 +89,11 @@ def parquet_by_date_sink(path: str):
     def handle(df: DataFrame, batch_id: int) -> None:
         flat = decoded_flat(df).where(~F.col("is_corrupt")).drop("is_corrupt")
         dated = flat.withColumn("event_date", utc_date(parse_instant(F.col("time"))))
+        # Contiguous (queue, date, seq) ranges per task: few files per folder, and a
+        # busy day is still spread over several tasks.
+        ranged = dated.repartitionByRange("queue", "event_date", "seq")
         write_partitioned_parquet(
-            dated.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["queue", "event_date", "batch_id"]
+            ranged.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["queue", "event_date", "batch_id"]
         )
 
     return handle
