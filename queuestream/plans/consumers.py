@@ -258,7 +258,12 @@ DEAD_LETTER = "dead-letter"
 
 
 def dead_letter_requeue(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
-    """Move corrupt messages, body and origin intact, to the log's dead-letter queue."""
+    """Move corrupt messages, body and origin intact, to the log's dead-letter queue.
+
+    The append happens inside the batch, before the checkpoint commits it, so a
+    failure never loses a dead letter; a replay may append one twice, and readers
+    of the dead-letter queue keep one message per original seq.
+    """
     run = new_run_dir(spark, "dead_letter_requeue")
     root = land_log(spark, tables_dir, run)
     stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch)).where(
@@ -273,10 +278,15 @@ def dead_letter_requeue(spark: SparkSession, tables_dir: str, segments_per_batch
         publish(dead, root)
 
     drain(stream, [requeue], f"{run}/checkpoint")
-    return read_log(spark, root, DEAD_LETTER).select(
+    dead = read_log(spark, root, DEAD_LETTER).select(
         "queue", F.col("seq").alias("original_seq"), F.col("origin_queue").alias("original_queue"),
         "enqueued_at", "body",
     )
+    # A batch replayed after a failure appends its dead letters again; they carry the
+    # same original seq, so one per original message is kept.
+    cols = dead.columns
+    once = dead.groupBy("original_seq").agg(F.min_by(F.struct(*cols), F.col("enqueued_at")).alias("_r"))
+    return once.select(*[F.col("_r")[c].alias(c) for c in cols])
 
 
 def upsert_latest_by_id(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:

@@ -411,3 +411,26 @@ def test_stream_joins_windows_and_sessions(spark, case):
     assert rows_of(consumers.stream_sessions(spark, tables)) == expect(want)
 
     assert rows_of(consumers.stream_enrich_customers(spark, tables)) == rows_of(reports.customer_enrichment(spark, tables))
+
+
+def test_outbox_bodies_decode_back_to_their_rows(spark, case):
+    from queuestream.functions.envelope import ENVELOPE_FIELDS, decode
+
+    tables, _ = case
+    published = decode(consumers.publish_outbox(spark, tables), keep=["queue", "seq", "enqueued_at"])
+    outbox = table(spark, tables, "outbox").where("queue is not null and trim(queue) != ''")
+    got = rows_of(published, ["queue", "seq", "enqueued_at", *ENVELOPE_FIELDS])
+    want = rows_of(outbox.withColumnRenamed("outbox_id", "seq").withColumnRenamed("created_at", "enqueued_at"),
+                   ["queue", "seq", "enqueued_at", *ENVELOPE_FIELDS])
+    assert got == want
+    assert published.where("is_corrupt").count() == 0
+
+
+def test_compacted_segments_respect_the_cap(spark, case):
+    from pyspark.sql import functions as F
+
+    tables, m = case
+    compacted = consumers.compact_segments(spark, tables)
+    per_file = compacted.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in per_file) <= 1000
+    assert compacted.count() == len(m.messages)
