@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from queuestream.functions.envelope import flatten
-from queuestream.operators import batching, customers, latency, offsets, quality, queues, sketches
-from queuestream.operators.messages import decoded, valid
+from queuestream.functions.envelope import ENVELOPE_FIELDS, encode, envelope_json, flatten, parse_envelope
+from queuestream.operators import batching, customers, latency, offsets, quality, queues, segments, sketches
+from queuestream.operators.connector import connector_batches as live_batches
+from queuestream.operators.publishing import events_envelopes
+from queuestream.operators.messages import decoded, events, valid
 from queuestream.operators.quantiles import approx_quantiles
 from queuestream.sources.queue_log import merge_queues as merge_queue_tables
 from queuestream.sources.queue_log import select_queue
@@ -197,8 +199,6 @@ def events_before_account_opened(spark: SparkSession, tables_dir: str) -> DataFr
 
 def trace_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trace id: events, distinct types and customers, first and last event time."""
-    from queuestream.operators.messages import events
-
     ev = events(_log(spark, tables_dir), keep=["seq", "body"]).where(F.col("traceid").isNotNull())
     return ev.groupBy("traceid").agg(
         F.count(F.lit(1)).alias("n_events"),
@@ -214,8 +214,6 @@ def orphan_reversals(
     reversal_type: str = "wager-settled-reversal", settled_type: str = "wager-settled",
 ) -> DataFrame:
     """Settlement reversals with no settlement at or before them in the same trace."""
-    from queuestream.operators.messages import events
-
     ev = events(_log(spark, tables_dir), keep=["seq", "body"])
     reversals = ev.where(F.col("type") == reversal_type).select("seq", "traceid", "event_ts")
     settled = (
@@ -252,8 +250,6 @@ def outbox_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reencode_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode each valid body, encode it again, and check the second decode agrees."""
-    from queuestream.functions.envelope import ENVELOPE_FIELDS, envelope_json, parse_envelope
-
     d = decoded(_log(spark, tables_dir), keep=["seq", "body"]).where(~F.col("is_corrupt"))
     out = d.withColumn("body_out", envelope_json(*[F.col(c) for c in ENVELOPE_FIELDS]))
     again = parse_envelope(F.col("body_out"))
@@ -304,37 +300,26 @@ def connector_batches(
     spark: SparkSession, tables_dir: str, max_messages: int = 1000, time_limit_ms: int = 1000
 ) -> DataFrame:
     """Batches as a live consumer forms them: each batch's clock starts at its first message."""
-    from queuestream.operators.connector import connector_batches as batches
-
-    return batches(_log(spark, tables_dir), max_messages, time_limit_ms)
+    return live_batches(_log(spark, tables_dir), max_messages, time_limit_ms)
 
 
 def customer_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Customers grouped into behaviour segments by volume, type mix, amounts, timing and tenure."""
-    from queuestream.operators.segments import customer_clusters as clusters
-
-    return clusters(
+    return segments.customer_clusters(
         _log(spark, tables_dir), table(spark, tables_dir, "customer_accounts"), table(spark, tables_dir, "event_types"), k
     )
 
 
 def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per queue, forecast hourly message volume for the day after the log ends."""
-    from queuestream.operators.segments import volume_forecast as forecast
-
-    return forecast(_log(spark, tables_dir))
+    return segments.volume_forecast(_log(spark, tables_dir))
 
 
 def stream_late_dropped(spark: SparkSession, tables_dir: str, delay_s: float = 3600.0) -> DataFrame:
     """Messages an event-time stream aggregation with a one-hour watermark would drop as late."""
-    from queuestream.operators.segments import watermark_late
-
-    return watermark_late(_log(spark, tables_dir), delay_s)
+    return segments.watermark_late(_log(spark, tables_dir), delay_s)
 
 
 def envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shared events table as envelope JSON bodies: id and body, nulls written as JSON null."""
-    from queuestream.functions.envelope import encode
-    from queuestream.operators.publishing import events_envelopes
-
     return encode(events_envelopes(table(spark, tables_dir, "events")), keep=["id"])
