@@ -113,11 +113,29 @@ def publish(
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def declare_queue(spark: SparkSession, root: str, queue: str) -> str:
+    """Create ``queue`` (an empty, schema-only segment) unless it exists; return its folder.
+
+    A consumer may bind to a queue before anything is published to it; it then
+    sees no messages instead of failing.
+    """
+    path = queue_path(root, queue)
+    if not _exists(spark, path):
+        spark.createDataFrame([], SEGMENT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    return path
+
+
 def read_log(spark: SparkSession, root: str, queue: str | None = None) -> DataFrame:
     """The stored messages of one queue (or all queues) as a static table."""
     if queue is None:
         return spark.read.schema(LOG_SCHEMA).parquet(root)
-    return spark.read.schema(SEGMENT_SCHEMA).parquet(queue_path(root, queue)).withColumn("queue", F.lit(queue))
+    return spark.read.schema(SEGMENT_SCHEMA).parquet(declare_queue(spark, root, queue)).withColumn("queue", F.lit(queue))
 
 
 def read_queue_stream(
@@ -139,7 +157,7 @@ def read_queue_stream(
         reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", segments_per_batch)
         return reader.parquet(root)
     reader = spark.readStream.schema(SEGMENT_SCHEMA).option("maxFilesPerTrigger", segments_per_batch)
-    return reader.parquet(queue_path(root, queue)).withColumn("queue", F.lit(queue))
+    return reader.parquet(declare_queue(spark, root, queue)).withColumn("queue", F.lit(queue))
 
 
 def select_queue(log: DataFrame, queue: str) -> DataFrame:

@@ -154,3 +154,28 @@ def test_sessions_split_at_exactly_the_gap(spark):
     ts = [row[2].replace(tzinfo=None) for row in rows]
     half = dt.timedelta(minutes=30)
     assert got == [(ts[0], ts[0] + half, 1), (ts[1], ts[3] + half, 3), (ts[4], ts[4] + half, 1)]
+
+
+def test_consumer_of_an_unused_queue_sees_nothing_then_its_messages(spark):
+    run = new_run_dir(spark, "test_unused_queue")
+    root, ck = f"{run}/log", f"{run}/ck"
+    seen = []
+    handler = lambda df, batch_id: seen.append(df.count())
+    drain(read_queue_stream(spark, root, "later"), [handler], ck)
+    assert sum(seen) == 0 and read_log(spark, root, "later").count() == 0
+    publish(messages(spark, 12, queues=("later",)), root)
+    drain(read_queue_stream(spark, root, "later"), [handler], ck)
+    assert sum(seen) == 12
+
+
+@pytest.mark.parametrize("kwargs", [{"max_messages": 0}, {"time_limit_ms": 0}, {"max_messages": -5}])
+def test_invalid_limits_are_rejected(spark, kwargs):
+    run = new_run_dir(spark, "test_limits")
+    with pytest.raises(ValueError):
+        publish(messages(spark, 3), f"{run}/log", **kwargs)
+
+
+def test_invalid_batch_admission_is_rejected(spark):
+    run = new_run_dir(spark, "test_admission")
+    with pytest.raises(ValueError):
+        read_queue_stream(spark, f"{run}/log", "q", segments_per_batch=0)
