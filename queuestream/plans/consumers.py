@@ -417,8 +417,13 @@ def csv_roundtrip_fidelity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _event_stream_job(spark: SparkSession, tables_dir: str, job: str, build, needs_flush: bool = True,
-                      output_mode: str = "append") -> DataFrame:
-    """Run ``build(stream)`` into a Parquet sink over the whole log, flushing open windows."""
+                      output_mode: str = "append", segments_per_batch: int | None = None) -> DataFrame:
+    """Run ``build(stream)`` into a Parquet sink over the whole log, flushing open windows.
+
+    State (windows, sessions, dedup keys) is carried from micro-batch to
+    micro-batch in the checkpoint; ``segments_per_batch`` bounds each batch
+    (four segments per core by default).
+    """
     run = new_run_dir(spark, job)
     root = land_log(spark, tables_dir, run)
     out, checkpoint = f"{run}/out", f"{run}/checkpoint"
@@ -426,7 +431,7 @@ def _event_stream_job(spark: SparkSession, tables_dir: str, job: str, build, nee
     for r in range(rounds):
         if r == 1:
             jobs.flush(spark, root)
-        stream = read_queue_stream(spark, root, segments_per_batch=100000)
+        stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
         q = (
             build(stream).writeStream.format("parquet").option("path", out)
             .option("checkpointLocation", checkpoint).outputMode(output_mode).trigger(availableNow=True).start()
@@ -451,8 +456,15 @@ def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_corrupt_share_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per broker hour and queue, messages and undecodable messages."""
-    return _event_stream_job(spark, tables_dir, "stream_corrupt_share_hourly", jobs.corrupt_share_hourly)
+    """Per broker hour and queue, messages and undecodable messages.
+
+    The one-hour watermark is meant for arrival order; the stored history has
+    no arrival order across segments, so it is replayed in one micro-batch and
+    live appends then arrive in order.
+    """
+    return _event_stream_job(
+        spark, tables_dir, "stream_corrupt_share_hourly", jobs.corrupt_share_hourly, segments_per_batch=1_000_000
+    )
 
 
 def stream_dedup_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,8 +476,8 @@ def stream_trace_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wager placements joined with settlements of the same trace within four days."""
     run = new_run_dir(spark, "stream_trace_join")
     root = land_log(spark, tables_dir, run)
-    left = read_queue_stream(spark, root, segments_per_batch=100000)
-    right = read_queue_stream(spark, root, segments_per_batch=100000)
+    left = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, None))
+    right = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, None))
     q = (
         jobs.trace_join(left, right).writeStream.format("parquet").option("path", f"{run}/out")
         .option("checkpointLocation", f"{run}/checkpoint").outputMode("append").trigger(availableNow=True).start()
