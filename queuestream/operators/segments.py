@@ -69,7 +69,7 @@ def volume_forecast(log: DataFrame, history_days: int = 7) -> DataFrame:
     """Per queue, forecast messages for each hour of the day after the log ends.
 
     The forecast for an hour of day is the mean count at that hour over the
-    last ``history_days`` full days (hours without messages count as zero),
+    ``history_days`` days before the forecast day (hours without messages count as zero),
     scaled by the ratio of the last ``history_days`` to the ones before them
     when both exist (a simple level trend); ``low`` and ``high`` are one
     standard deviation around it, floored at zero.
@@ -80,7 +80,8 @@ def volume_forecast(log: DataFrame, history_days: int = 7) -> DataFrame:
         return log.sparkSession.createDataFrame(
             [], "queue string, hour timestamp, forecast double, low double, high double")
     day_us = 24 * MICROS_PER_HOUR
-    end_us = (int(last) // day_us) * day_us
+    # The forecast day starts at the first midnight after the log's last hour.
+    end_us = (int(last) // day_us + 1) * day_us
     hist_start = end_us - history_days * day_us
     prev_start = hist_start - history_days * day_us
     # Every queue gets every hour of the history window, so silent hours count as zero.

@@ -434,3 +434,36 @@ def test_compacted_segments_respect_the_cap(spark, case):
     per_file = compacted.groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in per_file) <= 1000
     assert compacted.count() == len(m.messages)
+
+
+def test_watermark_late_messages(spark, case):
+    tables, m = case
+    ahead, want = None, []
+    for x in sorted((x for x in m.valid if x["event_ts"] is not None), key=lambda x: x["seq"]):
+        if ahead is not None:
+            mark = ahead - dt.timedelta(hours=1)
+            if x["event_ts"] < mark:
+                want.append((x["seq"], x["queue"], x["type"], x["event_ts"], mark,
+                             micros(mark - x["event_ts"]) / 1_000_000))
+        ahead = x["event_ts"] if ahead is None else max(ahead, x["event_ts"])
+    assert rows_of(reports.stream_late_dropped(spark, tables)) == expect(want)
+
+
+def test_customer_clusters_cover_every_customer_once(spark, case):
+    tables, m = case
+    rows = reports.customer_clusters(spark, tables, k=4).collect()
+    active = {x["customer"] for x in m.valid if x["customer"] is not None}
+    assert sorted(r["customer"] for r in rows) == sorted(active)
+    assert {r["cluster"] for r in rows} <= set(range(4))
+    counts = Counter(x["customer"] for x in m.valid if x["customer"] is not None)
+    assert all(r["n_messages"] == counts[r["customer"]] for r in rows)
+
+
+def test_volume_forecast_covers_the_next_day(spark, case):
+    tables, m = case
+    rows = reports.volume_forecast(spark, tables).collect()
+    queues = {x["queue"] for x in m.messages}
+    assert len(rows) == 24 * len(queues)
+    last_day = max(x["enqueued_at"] for x in m.messages).date()
+    assert {r["hour"].date() for r in rows} == {last_day + dt.timedelta(days=1)}
+    assert all(0 <= r["low"] <= r["forecast"] <= r["high"] for r in rows)
