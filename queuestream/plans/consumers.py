@@ -21,7 +21,7 @@ from queuestream.operators.customers import customer_activity, merge_customer_ac
 from queuestream.operators.publishing import events_envelopes, envelope_messages, outbox_messages
 from queuestream.session import new_run_dir
 from queuestream.sources.files import read_csv, write_csv
-from queuestream.sources.queue_log import publish, read_log, read_queue_stream
+from queuestream.sources.queue_log import LOG_SCHEMA, _exists, publish, read_log, read_queue_stream
 from queuestream.sources.tables import table
 from queuestream.streaming import handlers as H
 from queuestream.streaming import jobs
@@ -53,6 +53,18 @@ def default_segments(spark: SparkSession, segments_per_batch: int | None) -> int
     return max(1, 4 * spark.sparkContext.defaultParallelism)
 
 
+def read_outputs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a job wrote under ``path``; an empty table when no batch ever ran (empty input)."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def empty_log(spark: SparkSession) -> DataFrame:
+    """A log with no messages, for deriving the schema of what a handler writes."""
+    return spark.createDataFrame([], LOG_SCHEMA)
+
+
 def land_log(
     spark: SparkSession, tables_dir: str, run: str, max_messages: int = 1000, time_limit_ms: int | None = 1000
 ) -> str:
@@ -174,7 +186,7 @@ def foreach_batch_type_totals(spark: SparkSession, tables_dir: str, segments_per
         )
 
     drain(stream, [H.table_sink(f"{run}/totals", totals)], f"{run}/checkpoint")
-    parts = spark.read.parquet(f"{run}/totals")
+    parts = read_outputs(spark, f"{run}/totals", totals(empty_log(spark)).schema)
     return parts.groupBy("type").agg(
         F.sum("n_messages").cast("long").alias("n_messages"),
         F.sum("base_amount").cast("long").alias("base_amount"),
@@ -184,6 +196,8 @@ def foreach_batch_type_totals(spark: SparkSession, tables_dir: str, segments_per
 
 def read_landed_csv(spark: SparkSession, out: str) -> DataFrame:
     """Every row landed by ``csv_sink`` under ``out``, in the flat envelope layout."""
+    if not _exists(spark, out):
+        return spark.createDataFrame([], FLAT_CSV_SCHEMA)
     landed = read_csv(spark, f"{out}/batch_id=*", FLAT_CSV_SCHEMA)
     return landed.select(*[f.name for f in FLAT_CSV_SCHEMA.fields])
 
@@ -203,9 +217,13 @@ def land_parquet_by_date(spark: SparkSession, tables_dir: str, segments_per_batc
     root = land_log(spark, tables_dir, run)
     stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
     drain(stream, [H.parquet_by_date_sink(f"{run}/table")], f"{run}/checkpoint")
-    landed = spark.read.parquet(f"{run}/table")
     cols = ["queue", "event_date", "seq", *ENVELOPE_STRING_FIELDS,
             "transaction_base_amount", "transaction_customer_amount", "transaction_date"]
+    if not _exists(spark, f"{run}/table"):
+        kinds = {f.name: f.dataType for f in FLAT_CSV_SCHEMA.fields}
+        kinds["event_date"] = T.DateType()
+        return spark.createDataFrame([], T.StructType([T.StructField(c, kinds[c]) for c in cols]))
+    landed = spark.read.parquet(f"{run}/table")
     return landed.select(*[F.col(c) for c in cols]).withColumn("event_date", F.col("event_date").cast("date"))
 
 
@@ -226,6 +244,8 @@ def drain_backlog_once(spark: SparkSession, tables_dir: str, segments_per_batch:
     for run_no in (1, 2):
         stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
         drain(stream, [delivered(run_no)], checkpoint)
+    if not _exists(spark, f"{run}/delivered"):
+        return spark.createDataFrame([], "run int, queue string, n_rows long, min_seq long, max_seq long")
     parts = spark.read.parquet(f"{run}/delivered")
     return parts.groupBy(F.col("run").cast("int").alias("run"), "queue").agg(
         F.sum("n_rows").cast("long").alias("n_rows"), F.min("min_seq").alias("min_seq"),
@@ -249,6 +269,8 @@ def decode_with_quarantine(spark: SparkSession, tables_dir: str, segments_per_ba
         )
 
     drain(stream, [split], f"{run}/checkpoint")
+    if not _exists(spark, f"{run}/envelopes"):
+        return spark.createDataFrame([], "seq long, queue string, quarantined boolean")
     good = spark.read.parquet(f"{run}/envelopes").select("seq", "queue", F.lit(False).alias("quarantined"))
     bad = spark.read.parquet(f"{run}/quarantine").select("seq", "queue", F.lit(True).alias("quarantined"))
     return good.unionByName(bad)
@@ -308,7 +330,7 @@ def upsert_latest_by_id(spark: SparkSession, tables_dir: str, segments_per_batch
         return latest_versions(d.select(*cols))
 
     drain(stream, [H.table_sink(f"{run}/versions", latest)], f"{run}/checkpoint")
-    return latest_versions(spark.read.parquet(f"{run}/versions").select(*cols))
+    return latest_versions(read_outputs(spark, f"{run}/versions", latest(empty_log(spark)).schema).select(*cols))
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -329,7 +351,7 @@ def customer_activity_upsert(spark: SparkSession, tables_dir: str, segments_per_
         return customer_activity(d)
 
     drain(stream, [H.table_sink(f"{run}/activity", activity)], f"{run}/checkpoint")
-    merged = merge_customer_activity(spark.read.parquet(f"{run}/activity"))
+    merged = merge_customer_activity(read_outputs(spark, f"{run}/activity", activity(empty_log(spark)).schema))
     return merged.select("customer", "n_messages", "last_seen_at", "last_type", "first_seen_at")
 
 
@@ -432,12 +454,13 @@ def _event_stream_job(spark: SparkSession, tables_dir: str, job: str, build, nee
         if r == 1:
             jobs.flush(spark, root)
         stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
+        built = build(stream)
         q = (
-            build(stream).writeStream.format("parquet").option("path", out)
+            built.writeStream.format("parquet").option("path", out)
             .option("checkpointLocation", checkpoint).outputMode(output_mode).trigger(availableNow=True).start()
         )
         q.awaitTermination()
-    return spark.read.parquet(out)
+    return read_outputs(spark, out, built.schema)
 
 
 def stream_windowed_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,12 +501,13 @@ def stream_trace_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = land_log(spark, tables_dir, run)
     left = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, None))
     right = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, None))
+    joined = jobs.trace_join(left, right)
     q = (
-        jobs.trace_join(left, right).writeStream.format("parquet").option("path", f"{run}/out")
+        joined.writeStream.format("parquet").option("path", f"{run}/out")
         .option("checkpointLocation", f"{run}/checkpoint").outputMode("append").trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/out")
+    return read_outputs(spark, f"{run}/out", joined.schema)
 
 
 def stream_enrich_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -510,6 +534,8 @@ def stream_running_customer_totals(spark: SparkSession, tables_dir: str, segment
         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
     )
     q.awaitTermination()
+    if not _exists(spark, f"{run}/changes"):
+        return spark.createDataFrame([], "customer string, n_messages long, base_amount long, last_enqueued_at timestamp")
     changes = spark.read.parquet(f"{run}/changes")
     latest = changes.groupBy("customer").agg(
         F.max_by(F.struct("n_messages", "base_amount", "last_enqueued_at"), "batch_id").alias("_r")
@@ -531,7 +557,10 @@ def stream_queue_counts_complete(spark: SparkSession, tables_dir: str, segments_
         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/counts")
+    return read_outputs(spark, f"{run}/counts", T.StructType([
+        T.StructField("queue", T.StringType()), T.StructField("n_messages", T.LongType(), False),
+        T.StructField("n_corrupt", T.LongType(), False),
+    ]))
 
 
 MARK_SCHEMA = "version long, created_at timestamp, outbox_id long"
@@ -620,10 +649,11 @@ def queue_read_stream(spark: SparkSession, tables_dir: str, segments_per_batch:
     run = new_run_dir(spark, "queue_read_stream")
     root = land_log(spark, tables_dir, run)
     stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
+    delivered = stream.select("queue", "seq", "enqueued_at", "body")
     q = (
-        stream.select("queue", "seq", "enqueued_at", "body").writeStream.format("parquet")
+        delivered.writeStream.format("parquet")
         .option("path", f"{run}/out").option("checkpointLocation", f"{run}/checkpoint")
         .outputMode("append").trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/out")
+    return read_outputs(spark, f"{run}/out", delivered.schema)

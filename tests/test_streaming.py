@@ -179,3 +179,14 @@ def test_invalid_batch_admission_is_rejected(spark):
     run = new_run_dir(spark, "test_admission")
     with pytest.raises(ValueError):
         read_queue_stream(spark, f"{run}/log", "q", segments_per_batch=0)
+
+
+@pytest.mark.parametrize("job", ["land_queue_as_csv", "decode_with_quarantine", "stream_windowed_type_counts",
+                                 "upsert_latest_by_id", "drain_backlog_once"])
+def test_consumer_jobs_on_an_empty_log(spark, small_tables, job):
+    from queuestream.plans import consumers
+
+    run = new_run_dir(spark, "test_empty_log")
+    spark.read.parquet(f"{small_tables}/queue_log.parquet").limit(0).write.parquet(f"{run}/queue_log.parquet")
+    out = getattr(consumers, job)(spark, run)
+    assert out.count() == 0 and out.columns
