@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from queuestream.session import materialize
 
-TABLES = 8
-HASHES = 6
-WIDTH = 0.5
+TABLES = 2
+HASHES = 4
+WIDTH = 1.5
 PROBES = 60
 NEAREST = 20
 BUCKET_PART = 20_000
