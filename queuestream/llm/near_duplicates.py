@@ -48,7 +48,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def shingles(text: str | None, known: dict[str, int]) -> np.ndarray:
     """Sorted hashes of the distinct shingles; a shorter text is one shingle."""
-    words = WORD.findall((text or "").translate(UPPER_TO_LOWER) if not (text or "").isascii() else text.lower())
+    text = text or ""
+    words = WORD.findall(text.lower() if text.isascii() else text.translate(UPPER_TO_LOWER))
     if not words:
         return np.empty(0, np.uint64)
     hashes = np.empty(len(words), np.uint64)

@@ -53,11 +53,13 @@ def density(text: str | None, lexicon, exceptions=EXCEPTIONS) -> float:
 
     The root keeps a few insults in a long text visible while short texts score higher.
     """
-    folded = fold(text or "")
+    plain = (text or "").lower()
+    folded = plain.translate(LOOKALIKES)
     found, excused = [], []
     for last, (length, weight) in matcher(lexicon, exceptions).iter(folded):
         start, end = last - length + 1, last + 1
-        if (start and folded[start - 1].isalpha()) or folded[end:end + 1].isalpha():
+        # Punctuation that could stand for a letter still ends a word.
+        if (start and plain[start - 1].isalpha()) or plain[end:end + 1].isalpha():
             continue
         (excused if weight is None else found).append((start, end, weight))
     if not found:
