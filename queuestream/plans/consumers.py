@@ -41,6 +41,10 @@ FLAT_CSV_SCHEMA = T.StructType(
 )
 
 
+# Messages per micro-batch where a job consumes the stored log in publish order.
+WAVE_ROWS = 20_000_000
+
+
 def default_segments(spark: SparkSession, segments_per_batch: int | None) -> int:
     """Segments per micro-batch: the caller's choice, else four per core of the cluster.
 
@@ -410,57 +414,61 @@ ACCOUNT_CSV_SCHEMA = T.StructType(
 )
 
 
-def choose_null_marker(df: DataFrame, candidates: tuple[str, ...] = ("\\N", "\\N\\N", "<null>", "␀")) -> str:
-    """The first candidate null marker that no string value of ``df`` equals."""
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    hits = df.agg(
-        *[F.count(F.when(_any_equals(strings, c), 1)).alias(f"c{i}") for i, c in enumerate(candidates)]
-    ).first()
-    for i, c in enumerate(candidates):
-        if hits[f"c{i}"] == 0:
-            return c
-    raise ValueError("every candidate null marker occurs as a value")
-
-
-def _any_equals(cols: list[str], value: str):
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | (F.col(c) == F.lit(value))
-    return cond
-
-
 def csv_roundtrip_fidelity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write customer accounts as CSV and read them back with every value intact."""
     run = new_run_dir(spark, "csv_roundtrip_fidelity")
     accounts = table(spark, tables_dir, "customer_accounts").select(*ACCOUNT_CSV_SCHEMA.fieldNames())
-    marker = choose_null_marker(accounts)
-    write_csv(accounts, f"{run}/accounts", null_value=marker)
-    return read_csv(spark, f"{run}/accounts", ACCOUNT_CSV_SCHEMA, null_value=marker)
+    write_csv(accounts, f"{run}/accounts")
+    return read_csv(spark, f"{run}/accounts", ACCOUNT_CSV_SCHEMA)
+
+
+def seq_waves(log: DataFrame, wave_rows: int) -> list[DataFrame]:
+    """``log`` cut into consecutive ranges of ``seq`` of about ``wave_rows`` messages each."""
+    count = -(-log.count() // wave_rows)
+    if count <= 1:
+        return [log]
+    shares = [i / count for i in range(1, count)]
+    cuts = sorted(set(log.agg(F.percentile_approx("seq", shares, 100 * count)).first()[0]))
+    ranges = zip([None, *cuts], [*cuts, None])
+    return [
+        log.where((F.lit(True) if low is None else F.col("seq") > low) & (F.lit(True) if high is None else F.col("seq") <= high))
+        for low, high in ranges
+    ]
 
 
-def _event_stream_job(spark: SparkSession, tables_dir: str, job: str, build, needs_flush: bool = True,
-                      output_mode: str = "append", segments_per_batch: int | None = None) -> DataFrame:
-    """Run ``build(stream)`` into a Parquet sink over the whole log, flushing open windows.
+def consume_in_order(log: DataFrame, run: str, build, needs_flush: bool = True, wave_rows: int = WAVE_ROWS) -> DataFrame:
+    """What ``build(read)`` emits for all of ``log``; ``read()`` opens a stream of the messages.
 
-    State (windows, sessions, dedup keys) is carried from micro-batch to
-    micro-batch in the checkpoint; ``segments_per_batch`` bounds each batch
-    (four segments per core by default).
+    The log is published in waves of rising ``seq``, and each wave is drained as one
+    micro-batch on the same checkpoint.  The watermark moves only between waves, so a message
+    can be late only against messages published before it.  The wave size depends on rows
+    alone; more cores do not change the result.
     """
-    run = new_run_dir(spark, job)
-    root = land_log(spark, tables_dir, run)
-    out, checkpoint = f"{run}/out", f"{run}/checkpoint"
-    rounds = 2 if needs_flush else 1
-    for r in range(rounds):
-        if r == 1:
-            jobs.flush(spark, root)
-        stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
-        built = build(stream)
-        q = (
+    spark = log.sparkSession
+    root, out = f"{run}/log", f"{run}/out"
+
+    def drain_wave() -> T.StructType:
+        built = build(lambda: read_queue_stream(spark, root, segments_per_batch=None))
+        query = (
             built.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", checkpoint).outputMode(output_mode).trigger(availableNow=True).start()
+            .option("checkpointLocation", f"{run}/checkpoint").outputMode("append").trigger(availableNow=True).start()
         )
-        q.awaitTermination()
-    return read_outputs(spark, out, built.schema)
+        query.awaitTermination()
+        return built.schema
+
+    for wave in seq_waves(log, wave_rows):
+        publish(wave, root, max_messages=1000, time_limit_ms=1000)
+        schema = drain_wave()
+    if needs_flush:
+        jobs.flush(spark, root)
+        drain_wave()
+    return read_outputs(spark, out, schema)
+
+
+def _event_stream_job(spark: SparkSession, tables_dir: str, job: str, build, needs_flush: bool = True) -> DataFrame:
+    """Run ``build(stream)`` over the whole stored log in publish order."""
+    log = table(spark, tables_dir, "queue_log")
+    return consume_in_order(log, new_run_dir(spark, job), lambda read: build(read()), needs_flush)
 
 
 def stream_windowed_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -479,15 +487,8 @@ def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_corrupt_share_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per broker hour and queue, messages and undecodable messages.
-
-    The one-hour watermark is meant for arrival order; the stored history has
-    no arrival order across segments, so it is replayed in one micro-batch and
-    live appends then arrive in order.
-    """
-    return _event_stream_job(
-        spark, tables_dir, "stream_corrupt_share_hourly", jobs.corrupt_share_hourly, segments_per_batch=1_000_000
-    )
+    """Per broker hour and queue, messages and undecodable messages."""
+    return _event_stream_job(spark, tables_dir, "stream_corrupt_share_hourly", jobs.corrupt_share_hourly)
 
 
 def stream_dedup_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -497,17 +498,10 @@ def stream_dedup_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_trace_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wager placements joined with settlements of the same trace within four days."""
-    run = new_run_dir(spark, "stream_trace_join")
-    root = land_log(spark, tables_dir, run)
-    left = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, None))
-    right = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, None))
-    joined = jobs.trace_join(left, right)
-    q = (
-        joined.writeStream.format("parquet").option("path", f"{run}/out")
-        .option("checkpointLocation", f"{run}/checkpoint").outputMode("append").trigger(availableNow=True).start()
+    return consume_in_order(
+        table(spark, tables_dir, "queue_log"), new_run_dir(spark, "stream_trace_join"),
+        lambda read: jobs.trace_join(read(), read()), needs_flush=False,
     )
-    q.awaitTermination()
-    return read_outputs(spark, f"{run}/out", joined.schema)
 
 
 def stream_enrich_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,21 +142,23 @@ def read_queue_stream(
     spark: SparkSession,
     root: str,
     queue: str | None = None,
-    segments_per_batch: int = 1,
+    segments_per_batch: int | None = 1,
 ) -> DataFrame:
     """A queue (or every queue) as an unbounded table of stored messages.
 
     Each micro-batch admits at most ``segments_per_batch`` new segments, so it
-    holds at most ``segments_per_batch * max_messages`` messages.  One queue is
+    holds at most ``segments_per_batch * max_messages`` messages; None admits all
+    that are present.  One queue is
     read from its own folder, so no other queue's segment is ever listed.  The
     stream replays from its checkpoint after a failure; see ``streaming.runner``.
     """
-    if segments_per_batch < 1:
+    if segments_per_batch is not None and segments_per_batch < 1:
         raise ValueError("segments_per_batch must be at least 1")
+    limit = {} if segments_per_batch is None else {"maxFilesPerTrigger": segments_per_batch}
     if queue is None:
-        reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", segments_per_batch)
+        reader = spark.readStream.schema(LOG_SCHEMA).options(**limit)
         return reader.parquet(root)
-    reader = spark.readStream.schema(SEGMENT_SCHEMA).option("maxFilesPerTrigger", segments_per_batch)
+    reader = spark.readStream.schema(SEGMENT_SCHEMA).options(**limit)
     return reader.parquet(declare_queue(spark, root, queue)).withColumn("queue", F.lit(queue))
 
 
