@@ -36,9 +36,12 @@ PATTERN = re.compile(
     |(?P<date>(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-]))
     |(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
     |(?P<card>(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d))
-    |(?P<secret>\b(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})\b)""",
+    |(?P<secret>\b(?=[a-fA-F]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})\b)""",
     re.VERBOSE,
 )
+# Neighbouring words with a digit or an at sign, the only places where the pattern can match;
+# short words in capitals between them may belong to an account number.
+REGION = re.compile(r"(?<!\S)[^\s\d@]*+[\d@]\S*(?:[ ](?:[A-Z]{1,4}(?!\S)|[^\s\d]*+\d\S*))*")
 
 
 def permute(values: list[int], radices: list[int], key: bytes, tweak: str, reverse: bool = False) -> list[int]:
@@ -148,6 +151,29 @@ def pseudonym(kind: str, value: str, key: bytes, reverse: bool = False) -> str:
     return move(value)
 
 
+def replace_values(text: str, key: bytes) -> tuple[str, int]:
+    """The text with the pseudonyms of all values found, and how many values changed."""
+    count = 0
+
+    def swap(match):
+        nonlocal count
+        kind, value, rest = match.lastgroup, match.group(), ""
+        if kind == "iban":
+            # Words in capitals or numbers after an account number look like its last groups.
+            whole = value
+            while " " in value and iban_remainder(value) != 1:
+                value = value.rpartition(" ")[0]
+            if iban_remainder(value) == 1:
+                rest = PATTERN.sub(swap, whole[len(value):])
+            else:
+                value = whole
+        new = pseudonym(kind, value, key)
+        count += new != value
+        return new + rest
+
+    return REGION.sub(lambda region: PATTERN.sub(swap, region.group()), text), count
+
+
 def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with personal data in ``column`` replaced, and ``n_replaced`` added.
 
@@ -158,18 +184,7 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
 
     @F.pandas_udf("text string, n_replaced int")
     def replace(texts: pd.Series) -> pd.DataFrame:
-        count = 0
-
-        def swap(match):
-            nonlocal count
-            new = pseudonym(match.lastgroup, match.group(), secret)
-            count += new != match.group()
-            return new
-
-        rows = []
-        for text in texts:
-            count = 0
-            rows.append((None if text is None else PATTERN.sub(swap, text), count))
+        rows = [(None, 0) if text is None else replace_values(text, secret) for text in texts]
         return pd.DataFrame(rows, columns=["text", "n_replaced"])
 
     marked = docs.withColumn("_replaced", replace(F.col(column).cast("string")))
