@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import pandas as pd
@@ -20,8 +21,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
+
+
+class KnownWords(dict):
+    """Ids of the words met so far; very long words are not kept."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.encode(word)
+        if len(word) <= 100:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 class PieceCodec:
@@ -42,11 +60,24 @@ class PieceCodec:
         for name in self.ids:
             self.automaton.add_word(name, len(name))
         self.automaton.make_automaton()
-        # No piece joins a word's end to the next space, so words encode independently.
+        # Where no piece joins two characters, the text can be cut and its parts encode
+        # independently: before spaces, and mostly also where a mark follows a letter.
         if any(re.search(f"[^{SPACE}]{SPACE}", name) for name in self.ids):
             raise ValueError("the model has pieces that span words")
-        self.fits = lru_cache(1_000_000)(self._fits)
-        self.word = lru_cache(REMEMBERED_WORDS)(self._word)
+        marks_apart = not any(re.search(f"[{LATIN}][^{LATIN}{SPACE}]", name) for name in self.ids)
+        self.part = re.compile(
+            f"{SPACE}*[^{SPACE}{LATIN}]*[{LATIN}]+|{SPACE}*[^{SPACE}{LATIN}]+|{SPACE}+"
+            if marks_apart else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
+        )
+        self.fits = lru_cache(500_000)(self._fits)
+        self.whole = lru_cache(100_000)(lambda piece: self.merge(piece) == [piece])
+        self.known = KnownWords(self._word)
+        self.numbers = [str(i) for i in range(len(self.names))]
+        self.plain = [name.replace(SPACE, " ") for name in self.names]
+        # An ASCII byte is a character whatever stands beside it.
+        for i, value in self.bytes.items():
+            self.plain[i] = chr(value)
+        self.not_plain = self.special | {i for i, value in self.bytes.items() if value > 127}
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging its best-scored neighbours in turn."""
@@ -60,34 +91,33 @@ class PieceCodec:
         return parts
 
     def _fits(self, left: str, right: str) -> bool:
-        return self.merge(left + right) == ([left, right] if left else [right])
+        # Two pieces that form a third would merge further.
+        return left + right not in self.scores and self.merge(left + right) == [left, right]
 
     def split(self, text: str) -> list[str]:
         """The pieces of ``text``, by backtracking."""
-        lengths: list[list[int]] = [[] for _ in text]
-        for last, length in self.automaton.iter(text):
-            lengths[last - length + 1].append(length)
-        open_at = bytearray(b"\x01") * (len(text) + 1)
-        taken: list[tuple[str, int]] = []
-        position, choice = 0, 0
+        # Matches come in order of their ends, so the longest from each start stays.
+        longest = {last - length + 1: length for last, length in self.automaton.iter(text)}
+        closed = bytearray(len(text) + 1)
+        taken: list[str] = []
+        position, length = 0, longest.get(0, 1)
         while position < len(text):
-            # Matches come in order of their ends, so the longest is last; a character
-            # that is no piece stands for itself.
-            options = lengths[position] or [1]
-            while choice < len(options):
-                end = position + options[-1 - choice]
-                piece = text[position:end]
-                if open_at[end] and self.fits(taken[-1][0] if taken else "", piece):
-                    break
-                choice += 1
-            if choice < len(options):
-                taken.append((piece, choice))
-                position, choice = end, 0
+            while length:
+                piece = text[position:position + length]
+                # A character that is no piece stands for itself.
+                if (length == 1 or piece in self.scores) and not closed[position + length]:
+                    if self.fits(taken[-1], piece) if taken else self.whole(piece):
+                        break
+                length -= 1
+            if length:
+                taken.append(piece)
+                position += length
+                length = longest.get(position, 1)
             else:
-                open_at[position] = 0
-                piece, choice = taken.pop()
-                position, choice = position - len(piece), choice + 1
-        return [piece for piece, _ in taken]
+                closed[position] = 1
+                piece = taken.pop()
+                position, length = position - len(piece), len(piece) - 1
+        return taken
 
     def _word(self, text: str) -> tuple[int, ...]:
         found: list[int] = []
@@ -99,18 +129,17 @@ class PieceCodec:
         return tuple(found)
 
     def words(self, text: str) -> list[str]:
-        """The text with its spaces marked, cut before each run of spaces."""
-        return re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", SPACE + text.replace(" ", SPACE)) if text else []
+        """The text with its spaces marked, cut into parts that encode independently."""
+        return self.part.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
     def encode(self, text: str) -> list[int]:
         """Piece ids of ``text``; none for an empty text."""
-        ids: list[int] = []
-        for word in self.words(text):
-            ids += self.word(word) if len(word) <= 100 else self._word(word)
-        return ids
+        return list(chain.from_iterable(map(self.known.__getitem__, self.words(text))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that form no character become U+FFFD."""
+        if self.not_plain.isdisjoint(ids):
+            return "".join(map(self.plain.__getitem__, ids)).removeprefix(" ")
         out: list[str] = []
         run = bytearray()
         for i in ids:
@@ -161,7 +190,7 @@ def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
             [
                 (
                     len(ids),
-                    hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                    hashlib.sha256(",".join(map(pieces.numbers.__getitem__, ids)).encode()).hexdigest(),
                     hashlib.sha256(pieces.decode(ids).encode()).hexdigest(),
                 )
                 for ids in (row.tolist() for row in encoded)
