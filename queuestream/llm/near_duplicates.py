@@ -11,7 +11,6 @@ on the full sets.
 from __future__ import annotations
 
 import hashlib
-import re
 
 import numpy as np
 import pandas as pd
@@ -22,10 +21,10 @@ from pyspark.sql import types as T
 
 from queuestream.session import materialize
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-UPPER_TO_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 SHINGLE = 5
 SIGNATURE = 128
+HASHED_TOGETHER = 16_384
+REMEMBERED_WORDS = 500_000
 TREES = 18
 DEPTHS = (3, 5, 8)
 SMALL_NODE = 64
@@ -46,20 +45,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingles(text: str | None, known: dict[str, int]) -> np.ndarray:
+class WordHashes(dict):
+    """Hash of each word, computed once while remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+def shingles(text: str | None, known: WordHashes) -> np.ndarray:
     """Sorted hashes of the distinct shingles; a shorter text is one shingle."""
-    text = text or ""
-    words = WORD.findall(text.lower() if text.isascii() else text.translate(UPPER_TO_LOWER))
+    # Bytes are lowered and split by ASCII letters and white space only.
+    words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.empty(len(words), np.uint64)
-    for i, word in enumerate(words):
-        value = known.get(word)
-        if value is None:
-            if len(known) > 500_000:
-                known.clear()
-            value = known[word] = xxhash.xxh3_64_intdigest(word.encode())
-        hashes[i] = value
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
+    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     width = min(SHINGLE, len(words))
     total = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
@@ -67,15 +69,34 @@ def shingles(text: str | None, known: dict[str, int]) -> np.ndarray:
     return np.unique(total)
 
 
-def signature(tokens: np.ndarray) -> np.ndarray:
-    """Minima of the set under independent hash functions."""
-    lowest = np.full(SIGNATURE, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(tokens), 4096):
-        part = tokens[start:start + 4096]
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A row per set: its minima under independent hash functions; empty sets have zeros.
+
+    Sets are hashed together in runs of bounded size, longer sets in several parts.
+    """
+    lowest = np.full((SIGNATURE, len(sets)), np.iinfo(np.uint64).max, np.uint64)
+    rows, parts, filled = [], [], 0
+
+    def hash_parts():
+        tokens = np.concatenate(parts)
+        starts = np.cumsum([0] + [len(part) for part in parts[:-1]])
         for i in range(SIGNATURE):
-            hashed = part * FACTORS[i] + OFFSETS[i]
-            lowest[i] = min(lowest[i], (hashed ^ (hashed >> np.uint64(32))).min())
-    return mix(lowest)
+            least = np.minimum.reduceat(tokens * FACTORS[i] + OFFSETS[i], starts)
+            lowest[i, rows] = np.minimum(lowest[i, rows], least)
+
+    for row, tokens in enumerate(sets):
+        for start in range(0, len(tokens), HASHED_TOGETHER):
+            rows.append(row)
+            parts.append(tokens[start:start + HASHED_TOGETHER])
+            filled += len(parts[-1])
+            if filled >= HASHED_TOGETHER:
+                hash_parts()
+                rows, parts, filled = [], [], 0
+    if parts:
+        hash_parts()
+    minima = mix(lowest).T.copy()
+    minima[[len(tokens) == 0 for tokens in sets]] = 0
+    return minima
 
 
 def paths(minima: np.ndarray) -> np.ndarray:
@@ -102,26 +123,21 @@ FINGERPRINT = T.StructType([
 
 @F.pandas_udf(FINGERPRINT)
 def fingerprint(texts: pd.Series) -> pd.DataFrame:
-    known: dict[str, int] = {}
-    sizes, keys, minima = [], [], np.zeros((len(texts), SIGNATURE), np.uint64)
-    for i, text in enumerate(texts):
-        tokens = shingles(text, known)
-        sizes.append(len(tokens))
-        keys.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None)
-        if len(tokens):
-            minima[i] = signature(tokens)
+    known = WordHashes()
+    sets = [shingles(text, known) for text in texts]
+    minima = signatures(sets)
     nodes = paths(minima)
     return pd.DataFrame({
-        "n_shingles": sizes,
-        "set_key": keys,
+        "n_shingles": [len(tokens) for tokens in sets],
+        "set_key": [hashlib.blake2b(tokens, digest_size=16).digest() if len(tokens) else None for tokens in sets],
         "sketch": [row.astype(np.uint8).tobytes() for row in minima],
-        "nodes": [[list(level) for level in row] for row in nodes],
+        "nodes": nodes.tolist(),
     })
 
 
 @F.pandas_udf(T.BinaryType())
 def shingle_bytes(texts: pd.Series) -> pd.Series:
-    known: dict[str, int] = {}
+    known = WordHashes()
     return pd.Series([shingles(text, known).tobytes() for text in texts])
 
 

@@ -70,7 +70,7 @@ def test_near_duplicate_groups_equal_brute_force(spark):
             for _ in range(rand.randrange(0, 4)):
                 copy[rand.randrange(len(copy))] = "x"
             texts.append(" ".join(copy))
-    sets = [set(near_duplicates.shingles(t, {}).tolist()) for t in texts]
+    sets = [set(near_duplicates.shingles(t, near_duplicates.WordHashes()).tolist()) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
@@ -151,3 +151,11 @@ def test_archives_round_trip(spark):
     assert [r.refers_to for r in rows] == [None, 0, None, 2, None, None]
     assert [bytes(r.payload).decode() for r in rows if r.payload is not None] == [htmls[0], "", *htmls[4:]]
     assert [r.payload_bytes for r in rows] == [len((h or "").encode()) for h in htmls]
+
+
+def test_account_number_before_words_in_capitals():
+    # A made-up account number with a valid check sum, followed by ordinary words in capitals.
+    text = "Pay GB82 WEST 1234 5698 7654 32 AND GO, or mail a.b@c.org"
+    hidden, count = pseudonyms.replace_values(text, b"k" * 32)
+    assert count == 2 and "WEST" not in hidden and " AND GO, or mail " in hidden
+    assert pseudonyms.iban_remainder(hidden[4:31]) == 1
