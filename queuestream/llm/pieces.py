@@ -193,7 +193,8 @@ def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
                     hashlib.sha256(",".join(map(pieces.numbers.__getitem__, ids)).encode()).hexdigest(),
                     hashlib.sha256(pieces.decode(ids).encode()).hexdigest(),
                 )
-                for ids in (row.tolist() for row in encoded)
+                # Ids straight from the encoder are lists, ids read from a table are arrays.
+                for ids in (row if isinstance(row, list) else row.tolist() for row in encoded)
             ],
             columns=["n_tokens", "ids_sha256", "decoded_sha256"],
         )

@@ -1,5 +1,6 @@
 """Operators that prepare training data, on small rows made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -159,3 +160,14 @@ def test_account_number_before_words_in_capitals():
     hidden, count = pseudonyms.replace_values(text, b"k" * 32)
     assert count == 2 and "WEST" not in hidden and " AND GO, or mail " in hidden
     assert pseudonyms.iban_remainder(hidden[4:31]) == 1
+
+
+def test_piece_digests_equal_the_library(spark):
+    texts = [None, "", "One two,\nthree.", "naïve 😀 日本 \x01"]
+    library = sentencepiece.SentencePieceProcessor(model_file=pieces.model_path())
+    found = pieces.piece_digests(documents(spark, texts), pieces.model_path()).orderBy("doc_id").collect()
+    for row, text in zip(found, texts, strict=True):
+        ids = library.encode(text or "")
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
