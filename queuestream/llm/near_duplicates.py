@@ -4,8 +4,8 @@ Each distinct set of five-word shingles walks several independent trees: at ever
 minwise token, picked by the node's own hash, chooses the branch, so similar sets tend to
 stay together.  Within a node, sets are first linked to one centre, which joins groups of
 copies with few comparisons; nodes that still hold several groups are then compared
-exhaustively if small, or followed down to deeper nodes if large.  Every link is confirmed
-on the full sets.
+across groups if that takes few comparisons.  The sets of all other nodes walk a new, larger
+number of deeper trees.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -25,17 +25,20 @@ SHINGLE = 5
 SIGNATURE = 128
 HASHED_TOGETHER = 16_384
 REMEMBERED_WORDS = 500_000
-TREES = 18
-DEPTHS = (3, 5, 8)
+# Depth, number of trees, and minima that each tree may pick from.  A pair of similarity s
+# parts in all trees with probability (1 - s ** depth) ** trees: 1 in 19,000 or less at 0.75.
+WALKS = ((3, 18, 7), (5, 37, 6), (8, 94, 9))
+# A node is compared at once if that takes at most half as many comparisons for each member.
 SMALL_NODE = 64
 # A pair at the threshold agrees on 96 of 128 minima on average, with a standard deviation
 # of 4.9; one that agrees on fewer than 68 is below the threshold but for one in 10 million.
 LEAST_AGREEING = 68
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(7)
-FACTORS = _random.integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-OFFSETS = _random.integers(0, 2**63, SIGNATURE, dtype=np.uint64)
-SEEDS = _random.integers(1, 2**63, TREES, dtype=np.uint64)
+_functions = max(SIGNATURE, *(trees * width for _, trees, width in WALKS))
+FACTORS = _random.integers(1, 2**63, _functions, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+OFFSETS = _random.integers(0, 2**63, _functions, dtype=np.uint64)
+SEEDS = _random.integers(1, 2**63, max(trees for _, trees, _ in WALKS), dtype=np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -69,18 +72,18 @@ def shingles(text: str | None, known: WordHashes) -> np.ndarray:
     return np.unique(total)
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
+def signatures(sets: list[np.ndarray], functions: int = SIGNATURE) -> np.ndarray:
     """A row per set: its minima under independent hash functions; empty sets have zeros.
 
     Sets are hashed together in runs of bounded size, longer sets in several parts.
     """
-    lowest = np.full((SIGNATURE, len(sets)), np.iinfo(np.uint64).max, np.uint64)
+    lowest = np.full((functions, len(sets)), np.iinfo(np.uint64).max, np.uint64)
     rows, parts, filled = [], [], 0
 
     def hash_parts():
         tokens = np.concatenate(parts)
         starts = np.cumsum([0] + [len(part) for part in parts[:-1]])
-        for i in range(SIGNATURE):
+        for i in range(functions):
             least = np.minimum.reduceat(tokens * FACTORS[i] + OFFSETS[i], starts)
             lowest[i, rows] = np.minimum(lowest[i, rows], least)
 
@@ -99,17 +102,23 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return minima
 
 
-def paths(minima: np.ndarray) -> np.ndarray:
-    """Node ids, for each set (row of ``minima``), of every tree at each of DEPTHS."""
+def paths(minima: np.ndarray, walk: int) -> np.ndarray:
+    """The node, for each set (row of ``minima``), that it reaches in every tree of a walk.
+
+    Trees share no minima and a tree picks none twice, so all steps are independent.
+    """
+    depth, trees, width = WALKS[walk]
     rows = np.arange(len(minima))
-    nodes = np.empty((len(minima), len(DEPTHS), TREES), np.uint64)
-    for tree, seed in enumerate(SEEDS):
+    nodes = np.empty((len(minima), trees), np.uint64)
+    for tree, seed in enumerate(SEEDS[:trees]):
         node = np.full(len(minima), seed, np.uint64)
-        for depth in range(1, DEPTHS[-1] + 1):
-            token = minima[rows, (mix(node) % np.uint64(SIGNATURE)).astype(np.int64)]
-            node = mix(node * MULTIPLIER + token)
-            if depth in DEPTHS:
-                nodes[:, DEPTHS.index(depth), tree] = node
+        left = np.tile(np.arange(tree * width, (tree + 1) * width), (len(minima), 1))
+        for step in range(depth):
+            pick = step + (mix(node) % np.uint64(width - step)).astype(np.int64)
+            chosen = left[rows, pick]
+            left[rows, pick] = left[:, step]
+            node = mix(node * MULTIPLIER + minima[rows, chosen])
+        nodes[:, tree] = node
     return nodes.view(np.int64)
 
 
@@ -117,7 +126,7 @@ FINGERPRINT = T.StructType([
     T.StructField("n_shingles", T.LongType()),
     T.StructField("set_key", T.BinaryType()),
     T.StructField("sketch", T.BinaryType()),
-    T.StructField("nodes", T.ArrayType(T.ArrayType(T.LongType()))),
+    T.StructField("nodes", T.ArrayType(T.LongType())),
 ])
 
 
@@ -126,7 +135,7 @@ def fingerprint(texts: pd.Series) -> pd.DataFrame:
     known = WordHashes()
     sets = [shingles(text, known) for text in texts]
     minima = signatures(sets)
-    nodes = paths(minima)
+    nodes = paths(minima, 0)
     return pd.DataFrame({
         "n_shingles": [len(tokens) for tokens in sets],
         "set_key": [hashlib.blake2b(tokens, digest_size=16).digest() if len(tokens) else None for tokens in sets],
@@ -217,53 +226,80 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def members(sets: DataFrame, level: int) -> DataFrame:
-    return sets.select(
-        "set_key", "n_shingles", F.posexplode(F.col("nodes")[level]).alias("tree", "node")
+def members(sets: DataFrame) -> DataFrame:
+    return sets.select("*", F.posexplode("nodes").alias("tree", "node")).drop("nodes")
+
+
+def walk_on(sets: DataFrame, docs: DataFrame, walk: int) -> DataFrame:
+    """``sets`` with the nodes that they reach in the trees of a deeper walk."""
+    _, trees, width = WALKS[walk]
+
+    @F.pandas_udf("set_key binary, nodes array<long>")
+    def reach(texts: pd.Series) -> pd.DataFrame:
+        known = WordHashes()
+        tokens = [shingles(text, known) for text in texts]
+        return pd.DataFrame({
+            "set_key": [hashlib.blake2b(t, digest_size=16).digest() for t in tokens],
+            "nodes": paths(signatures(tokens, trees * width), walk).tolist(),
+        })
+
+    reached = (
+        docs.select("doc_id", "text").join(sets.select("doc_id"), "doc_id").select(reach("text").alias("r"))
+        .groupBy("r.set_key").agg(F.first("r.nodes").alias("nodes"))
+    )
+    return materialize(sets.drop("nodes").join(reached, "set_key"))
+
+
+def pairs_across(inside: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in one node but in different groups.
+
+    ``main`` is the node's largest group: as its sets are never compared with each other,
+    only the other sets have to meet all members.
+    """
+    left, right = (
+        inside.select("tree", "node", F.col("set_key").alias(s), F.col("root").alias(f"{s}_root"),
+                      F.col("n_shingles").alias(f"{s}_n"), F.col("main").alias(f"{s}_main")) for s in "ab"
+    )
+    return (
+        left.join(right.where("b_root <> b_main"), ["tree", "node"])
+        .where("a_root <> b_root and (a_root = a_main or a < b)")
+        .where("100 * least(a_n, b_n) >= 75 * greatest(a_n, b_n)")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
 
 
 def similar_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """(set_key, root) for all sets linked with another, directly or through others."""
-    shared = members(sets, 0).groupBy("tree", "node").agg(F.min("set_key").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    shared = members(sets).groupBy("tree", "node").agg(F.min("set_key").alias("centre"), F.count("*").alias("n")).where("n > 1")
     stars = (
-        members(sets, 0).join(shared, ["tree", "node"]).where("set_key <> centre")
+        members(sets).join(shared, ["tree", "node"]).where("set_key <> centre")
         .select(F.col("centre").alias("a"), F.col("set_key").alias("b")).distinct()
     )
     links = confirm(stars, sets, docs)
-    grouped = materialize(
+    # Only pairs from different groups can still change the outcome.
+    walking = materialize(
         sets.join(components(links), "set_key", "left")
-        .select("set_key", "n_shingles", "nodes", F.coalesce("root", "set_key").alias("root"))
+        .select("set_key", "doc_id", "n_shingles", "nodes", F.coalesce("root", "set_key").alias("root"))
     )
-    # Only pairs from different groups can still change the outcome.
     rest = None
-    for level in range(len(DEPTHS)):
-        here = grouped.select(
-            "set_key", "n_shingles", "root", F.posexplode(F.arrays_zip(
-                F.col("nodes")[level].alias("node"), F.col("nodes")[max(level - 1, 0)].alias("parent")
-            )).alias("tree", "at")
-        ).select("set_key", "n_shingles", "root", "tree", "at.node", "at.parent")
-        if level:
-            here = here.join(large, (here.tree == large.large_tree) & (here.parent == large.large_node), "left_semi")
-        mixed = here.groupBy("tree", "node").agg(
-            F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
-        ).where("low <> high")
-        last = level == len(DEPTHS) - 1
-        open_nodes = mixed if last else mixed.where(F.col("n") <= SMALL_NODE)
-        inside = here.join(open_nodes.select("tree", "node"), ["tree", "node"])
-        left, right = (
-            inside.select("tree", "node", F.col("set_key").alias(s), F.col("root").alias(f"{s}_root"),
-                          F.col("n_shingles").alias(f"{s}_n")) for s in "ab"
-        )
-        pairs = (
-            left.join(right, ["tree", "node"])
-            .where("a < b and a_root <> b_root and 100 * least(a_n, b_n) >= 75 * greatest(a_n, b_n)")
-            .select("a", "b")
+    for walk in range(len(WALKS)):
+        if walk:
+            walking = walk_on(walking.join(large, "set_key", "left_semi"), docs, walk)
+        here = members(walking)
+        # n * n - squares is twice the number of pairs from different groups.
+        mixed = materialize(
+            here.groupBy("tree", "node", "root").agg(F.count("*").alias("size"))
+            .groupBy("tree", "node").agg(
+                F.sum("size").alias("n"), F.sum(F.col("size") * F.col("size")).alias("squares"),
+                F.max(F.struct("size", "root")).getField("root").alias("main"),
+            ).where("n * n > squares")
         )
+        last = walk == len(WALKS) - 1
+        small = F.lit(True) if last else F.expr(f"n * n - squares <= {SMALL_NODE} * n")
+        pairs = pairs_across(here.join(mixed.where(small).select("tree", "node", "main"), ["tree", "node"]))
         rest = pairs if rest is None else rest.union(pairs)
         if not last:
-            large = materialize(mixed.where(F.col("n") > SMALL_NODE).select(
-                F.col("tree").alias("large_tree"), F.col("node").alias("large_node")))
+            large = materialize(here.join(mixed.where(~small), ["tree", "node"], "left_semi").select("set_key").distinct())
             if large.isEmpty():
                 break
     return components(links.union(confirm(rest.distinct(), sets, docs)))

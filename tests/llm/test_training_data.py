@@ -83,6 +83,24 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert [r.n_shingles for r in rows] == [len(s) for s in sets]
 
 
+def test_near_duplicates_among_texts_with_a_long_shared_passage(spark):
+    rand = random.Random(5)
+
+    def words(n):
+        return [f"w{rand.randrange(10**9)}" for _ in range(n)]
+
+    # Texts 2n and 2n + 1 have a similarity of about 0.77, all other pairs of about 0.72.
+    passage, texts = words(256), []
+    for _ in range(200):
+        common = words(10)
+        texts += [" ".join(passage + common + words(38)) for _ in range(2)]
+    sets = [set(near_duplicates.shingles(t, near_duplicates.WordHashes()).tolist()) for t in texts]
+    assert all(len(a & b) >= 0.75 * len(a | b) for a, b in zip(sets[::2], sets[1::2]))
+    assert len(sets[0] & sets[2]) < 0.75 * len(sets[0] | sets[2])
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, ["a"]).limit(0)).count() == 0
 
