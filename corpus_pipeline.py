@@ -18,8 +18,8 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    lexicon = toxicity.learn_lexicon(docs, labels)
-    return docs.where(toxicity.toxicity(F.col("text"), lexicon) < 0.5).select(*COLUMNS)
+    lexicon, half = toxicity.learn_lexicon(docs, labels)
+    return docs.where(toxicity.toxicity(F.col("text"), lexicon, half=half) < 0.5).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,6 +61,25 @@ def test_toxicity_folds_spelling_and_knows_exceptions():
     assert toxicity.density(None, lexicon) == toxicity.density("", lexicon) == 0
 
 
+def test_one_everyday_word_is_not_toxic(spark):
+    # Sentences and labels made up for the test.
+    clean = [
+        "Please take the trash out before the truck comes on Monday morning.",
+        "The clown at the party made balloon animals for all the children.",
+        "It was a stupid mistake, so I fixed the test and ran it again.",
+        "The loser of the final still takes home a silver medal.",
+    ]
+    toxic = ["You pathetic idiot, nobody wants you here.", "Shut up, you worthless moron."]
+    labelled = [*clean, *["We sort the trash by colour."] * 20, *toxic * 5]
+    docs = documents(spark, labelled)
+    labels = spark.createDataFrame([(i, int(t in toxic)) for i, t in enumerate(labelled)], "doc_id long, toxic int")
+    for known in (labels, labels.limit(0)):
+        lexicon, half = toxicity.learn_lexicon(docs, known)
+        scores = documents(spark, clean + toxic).select(toxicity.toxicity(F.col("text"), lexicon, half=half)).collect()
+        assert [r[0] >= 0.5 for r in scores] == [False] * 4 + [True] * 2
+    assert dict(toxicity.learn_lexicon(docs, labels)[0])["trash"] < 1
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     rand = random.Random(3)
     texts = [None, "", "one two", "One two", " \t"]
