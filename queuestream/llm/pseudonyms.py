@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from math import prod
 
 import pandas as pd
@@ -28,20 +28,48 @@ PLACE = {char: (alphabet, i) for alphabet in ALPHABETS for i, char in enumerate(
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 ROUNDS = 8
 
+# Most digits after the country code; a number of another country has at most 12.
+PHONE_DIGITS = {
+    "1": 10, "7": 10, "20": 10, "27": 9, "30": 10, "31": 9, "32": 9, "33": 9, "34": 9, "36": 9, "39": 10, "40": 9,
+    "41": 9, "43": 11, "44": 10, "45": 8, "46": 9, "47": 8, "48": 9, "49": 11, "51": 9, "52": 10, "54": 11, "55": 11,
+    "56": 9, "57": 10, "60": 10, "61": 9, "62": 11, "63": 10, "64": 10, "65": 8, "66": 9, "81": 10, "82": 10, "84": 10,
+    "86": 11, "90": 10, "91": 10, "92": 10, "98": 10, "351": 9, "352": 9, "353": 9, "358": 10, "380": 9, "420": 9,
+    "421": 9, "852": 8, "886": 9, "966": 9, "971": 9, "972": 9,
+}
+# A date is read by the first format that fits it, and its pseudonym by the same one.
+DATES = (
+    "%Y-%m-%d", "%Y/%m/%d", "%Y.%m.%d", "%d.%m.%Y", "%d/%m/%Y", "%m/%d/%Y", "%d-%m-%Y", "%m-%d-%Y",
+    "%d %B %Y", "%d %b %Y", "%B %d, %Y", "%b %d, %Y", "%B %d %Y", "%b %d %Y",
+)
+MONTH = (
+    r"(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?"
+    r"|Nov(?:ember)?|Dec(?:ember)?)"
+)
+IP = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+DATE = (
+    r"(?:\d{4}[-/.]\d{1,2}[-/.]\d{1,2}(?![-/.]?\d)|\d{1,2}[-/.]\d{1,2}[-/.]\d{4}(?![-/.]?\d)"
+    rf"|\d{{1,2}}[ ]{MONTH}[ ]\d{{4}}(?!\d)|{MONTH}[ ]\d{{1,2}},?[ ]\d{{4}}(?!\d))"
+)
 PATTERN = re.compile(
     r"""(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)
-    |(?P<phone>\+\d{1,3}[ ]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d))
+    |(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:(?![ ](?:ANY_IP|ANY_DATE))[ .-]?\d{2,4}){2,6}(?!\d))
     |(?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){3,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
-    |(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
-    |(?P<date>(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-]))
+    |(?P<ip>(?<![\d.])ANY_IP)
+    |(?P<date>(?<![\w/.-])ANY_DATE)
     |(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
     |(?P<card>(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d))
-    |(?P<secret>\b(?=[a-fA-F]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})\b)""",
+    |(?P<secret>\b(?=[a-fA-F]*\d)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})\b)
+    |(?P<national>(?<![\w.+-])(?:(?:1[ .-])?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}
+        |0\d(?:[ .-]\d{2}){4}|(?:\(0\d{1,4}\)|0\d{1,4})[ /-]\d{3,4}[ -]?\d{3,4})(?![\w-]|\.\d))""".replace(
+        "ANY_IP", IP).replace("ANY_DATE", DATE),
     re.VERBOSE,
 )
 # Neighbouring words with a digit or an at sign, the only places where the pattern can match;
-# short words in capitals between them may belong to an account number.
-REGION = re.compile(r"(?<!\S)[^\s\d@]*+[\d@]\S*(?:[ ](?:[A-Z]{1,4}(?!\S)|[^\s\d]*+\d\S*))*")
+# short words in capitals between them may belong to an account number, and months to a date.
+REGION = re.compile(
+    rf"(?<!\S)(?:[^\s\w]*{MONTH}[ ](?=\d))?[^\s\d@]*+[\d@]\S*"
+    rf"(?:[ ](?:[A-Z]{{1,4}}(?!\S)|{MONTH}(?=[ ]\d)|[^\s\d]*+\d\S*))*"
+)
 
 
 def permute(values: list[int], radices: list[int], key: bytes, tweak: str, reverse: bool = False) -> list[int]:
@@ -101,6 +129,37 @@ def walk(step, start, inside):
     return value
 
 
+def country_code(phone: str) -> str:
+    """The country code of an international number, without its plus sign."""
+    apart = re.match(r"\+(\d{1,3})(?!\d)", phone)
+    return apart[1] if apart else next((phone[1:n] for n in (2, 3) if phone[1:n] in PHONE_DIGITS), phone[1:4])
+
+
+def own_part(kind: str, value: str) -> str:
+    """A found value without the separate words or numbers after it that look like its last groups."""
+    if kind == "phone":
+        code = country_code(value)
+        most = PHONE_DIGITS.get(code, 12)
+        while len(re.sub(r"\(0\)|\D", "", value[len(code) + 1:])) > most and re.search(r"\d[ .-]\d+$", value):
+            value = re.sub(r"[ .-]\d+$", "", value)
+    if kind == "iban":
+        part = value
+        while " " in part and iban_remainder(part) != 1:
+            part = part.rpartition(" ")[0]
+        return part if iban_remainder(part) == 1 else value
+    return value
+
+
+def read_date(text: str) -> tuple[date, str] | None:
+    """The day that a text names, and the first of DATES that reads it."""
+    for form in DATES:
+        try:
+            return datetime.strptime(text, form).date(), form
+        except ValueError:
+            continue
+    return None
+
+
 def pseudonym(kind: str, value: str, key: bytes, reverse: bool = False) -> str:
     """The pseudonym of one found value, or the value itself where it fails validation."""
 
@@ -113,27 +172,32 @@ def pseudonym(kind: str, value: str, key: bytes, reverse: bool = False) -> str:
         ) and re.fullmatch(r"(.+?@[\w-]+?)((?:\.[\w-]+){1,2})", value) else (value, "")
         return move(name) + suffix
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}?(?=[ (])|\+\d", value).group()
+        country = "+" + country_code(value)
+        if not 8 <= len(re.sub(r"\(0\)|\D", "", value)) <= 15:
+            return value
         return country + move(value[len(country):])
+    if kind == "national":
+        # Leading zeros and ones are part of the format.
+        return walk(move, value, lambda text: (found := PATTERN.fullmatch(text)) and found.lastgroup == kind)
     if kind == "ip":
         octets = [int(part) for part in value.split(".")]
         if max(octets) > 255:
             return value
         return ".".join(map(str, permute(octets, [256] * 4, key, kind, reverse)))
     if kind == "date":
-        try:
-            day = (date.fromisoformat(value) - FIRST_DAY).days
-        except ValueError:
+        found = read_date(value)
+        if found is None or not FIRST_DAY <= found[0] <= LAST_DAY:
             return value
-        span = (LAST_DAY - FIRST_DAY).days + 1
-        if not 0 <= day < span:
-            return value
-        moved = walk(
+        form, span = found[1], (LAST_DAY - FIRST_DAY).days + 1
+
+        def written(n):
+            return (FIRST_DAY + timedelta(days=n)).strftime(form)
+
+        return written(walk(
             lambda n: int("".join(map(str, permute([int(d) for d in f"{n:05d}"], [10] * 5, key, kind, reverse)))),
-            day,
-            lambda n: n < span,
-        )
-        return (FIRST_DAY + timedelta(days=moved)).isoformat()
+            (found[0] - FIRST_DAY).days,
+            lambda n: n < span and read_date(written(n))[1] == form,
+        ))
     if kind == "iban":
         if iban_remainder(value) != 1:
             return value
@@ -155,23 +219,18 @@ def replace_values(text: str, key: bytes) -> tuple[str, int]:
     """The text with the pseudonyms of all values found, and how many values changed."""
     count = 0
 
-    def swap(match):
+    def swap(region):
         nonlocal count
-        kind, value, rest = match.lastgroup, match.group(), ""
-        if kind == "iban":
-            # Words in capitals or numbers after an account number look like its last groups.
-            whole = value
-            while " " in value and iban_remainder(value) != 1:
-                value = value.rpartition(" ")[0]
-            if iban_remainder(value) == 1:
-                rest = PATTERN.sub(swap, whole[len(value):])
-            else:
-                value = whole
-        new = pseudonym(kind, value, key)
-        count += new != value
-        return new + rest
-
-    return REGION.sub(lambda region: PATTERN.sub(swap, region.group()), text), count
+        words, out, at = region.group(), [], 0
+        while match := PATTERN.search(words, at):
+            value = own_part(match.lastgroup, match.group())
+            new = pseudonym(match.lastgroup, value, key)
+            count += new != value
+            out += words[at:match.start()], new
+            at = match.start() + len(value)
+        return "".join(out) + words[at:]
+
+    return REGION.sub(swap, text), count
 
 
 def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:

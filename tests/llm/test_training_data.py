@@ -27,6 +27,9 @@ def documents(spark, texts, sources=("a",)):
     ("4539578763621486", "card"), ("1234567890123456", "card"), ("jo.doe7@mail3.example.org", "email"),
     ("+1 (555) 010-9999", "phone"), ("10.20.30.40", "ip"), ("2024-02-29", "date"), ("é.78@mail.example.com", "email"),
     ("0123456789abcdef0123456789abcdef", "secret"), ("123-45-6789", "ssn"),
+    ("+1-555-010-9999", "phone"), ("+33 6 12 34 56 78", "phone"), ("+442079460958", "phone"),
+    ("(555) 010-9999", "national"), ("555-010-9999", "national"), ("06 12 34 56 78", "national"),
+    ("29.02.2024", "date"), ("02/29/2024", "date"), ("29 February 2024", "date"), ("Feb 29, 2024", "date"),
 ])
 def test_pseudonyms_keep_format_and_can_be_reversed(value, kind):
     key = b"k" * 32
@@ -44,6 +47,14 @@ def test_pseudonyms_link_documents_and_leave_other_text(spark):
     assert out[2:] == [None, "", "version 4.0 of 1999"]
 
 
+@pytest.mark.parametrize("phone", ["+1 (826) 555-4081", "+33 6 12 34 56 78", "826-555-4081"])
+@pytest.mark.parametrize("after", ["190.137.223.204", "2024-02-29", "29 February 2024", "2024"])
+def test_adjacent_values_keep_their_own_pseudonyms(phone, after):
+    # Made-up numbers and addresses.
+    both, alone, other = (pseudonyms.replace_values(t, b"k" * 32)[0] for t in (f"{phone} {after}", phone, after))
+    assert both == f"{alone} {other}" and alone != phone and (other != after or after == "2024")
+
+
 def test_licenses_survive_small_edits(spark):
     notice = licenses.NOTICES["mit"].replace("free of charge", "free of any charge")
     docs = documents(spark, ["Released under the MIT License. CC BY NC", f"x {notice}", None, "", "under the mit", "a b"])
