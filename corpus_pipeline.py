@@ -43,8 +43,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document of the mix with the piece ids of its text."""
-    return pieces.encode_texts(docs, pieces.model_path()).select("doc_id", "source", "piece_ids")
+    """Each document of the mix with the piece ids of its text and its position in the mix.
+
+    Positions rise in training order but have gaps: Spark reads files back in any order, so
+    they are made of the part and file numbers in the file's name and the row's place there.
+    """
+    name = F.col("_metadata.file_name")
+    part = F.regexp_extract(name, r"^part-(\d+)", 1).cast("long")
+    file = F.regexp_extract(name, r"-c(\d+)", 1).cast("long")
+    placed = docs.withColumn("position", F.shiftleft(part, 43) + F.shiftleft(file, 33) + F.col("_metadata.row_index"))
+    return pieces.encode_texts(placed, pieces.model_path()).select("doc_id", "source", "piece_ids", "position")
 
 
 STAGES = [

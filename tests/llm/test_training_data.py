@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from queuestream.llm import archives, chat, licenses, mixing, near_duplicates, neighbours, pieces, pseudonyms
 from queuestream.llm import top_scores, toxicity
 from queuestream.session import new_run_dir
@@ -135,6 +136,16 @@ def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_encoded_corpus_keeps_the_order_of_the_mix(spark):
+    path = new_run_dir(spark, "order") + "/mix"
+    # Later parts are larger, so they are read first.
+    texts = ["word " * (1 + i * i) for i in range(40)]
+    mix = documents(spark, texts).repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id")
+    mix.write.option("maxRecordsPerFile", 3).parquet(path)
+    rows = corpus_pipeline.encode(spark, spark.read.parquet(path), "").orderBy("position").collect()
+    assert [r.doc_id for r in rows] == list(range(40))
+
+
 def test_mix_meets_targets(spark):
     docs = documents(spark, ["a b c d"] * 30 + ["one"] * 30 + [None], ("a", "b", None))
     rows = mixing.training_mix(docs).collect()
