@@ -3,7 +3,8 @@
 Every run of three words of a text is joined to the places where license templates have the
 same run.  Matches with the same offset between text and template lie on one diagonal;
 diagonals that differ by a few inserted or missing words are merged, and the merged span is
-accepted when it covers enough of the template.
+accepted when it covers enough of the template and has the same deciding words, such as
+version numbers, in the same order.
 """
 
 from __future__ import annotations
@@ -17,6 +18,12 @@ WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM = 3
 DRIFT = 4
 LEAST_COVER = 0.7
+# Words that make another license of a notice when they are added, missing or changed.
+NUMBERS = tuple("0123456789")
+DECIDING = (
+    "noncommercial", "commercial", "noderivatives", "noderivs", "derivatives", "derivs", "sharealike", "alike",
+    "nc", "nd", "sa", "lesser", "library", "affero",
+)
 # Short phrases that name a license; all their words must stand in a row.
 PHRASES = {
     "mit": "under the mit license",
@@ -38,14 +45,15 @@ NOTICES = {
 }
 
 
-def template_grams() -> list[tuple[str, str, bool, int, int]]:
-    """(gram, label, is a phrase, place in the template, number of grams) of all templates."""
+def template_grams() -> list[tuple[str, str, bool, int, int, str]]:
+    """(gram, label, is a phrase, place in the template, number of grams, deciding words) of all templates."""
     rows = []
     for exact, templates in ((True, PHRASES), (False, NOTICES)):
         for label, text in templates.items():
             words = re.findall(WORDS, text.lower())
             count = len(words) - GRAM + 1
-            rows += [(" ".join(words[i:i + GRAM]), label, exact, i, count) for i in range(count)]
+            deciding = " ".join(word for word in words if word in DECIDING + NUMBERS)
+            rows += [(" ".join(words[i:i + GRAM]), label, exact, i, count, deciding) for i in range(count)]
     return rows
 
 
@@ -59,15 +67,20 @@ def license_labels(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     # The table holds the templates' words only, so it is small whatever the input.
     templates = F.broadcast(spark.createDataFrame(
-        template_grams(), "gram string, label string, exact boolean, place int, grams int"
+        template_grams(), "gram string, label string, exact boolean, place int, grams int, deciding string"
     ).withColumn("hash", F.xxhash64("gram")))
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row"),
         F.coalesce(F.regexp_extract_all(lower, F.lit(WORDS), F.lit(0)), F.array().cast("array<string>")).alias("words"),
     )
+    # Found once for each text: an expression beside the explode would run for each of its rows.
+    words = words.withColumn("deciders", F.array_compact(F.transform("words", lambda word, i: F.when(
+        word.isin(*DECIDING, *NUMBERS), F.struct(i.alias("at"), word.alias("word"))
+    ))))
     grams = words.select(
         "doc_id", "row", F.size("words").cast("long").alias("n_words"),
+        "deciders",
         # The place before the first word keeps texts without any match.
         F.posexplode(F.concat(F.array(F.lit("")), F.when(F.size("words") >= GRAM, F.transform(
             F.sequence(F.lit(1), F.size("words") - GRAM + 1),
@@ -77,23 +90,35 @@ def license_labels(docs: DataFrame) -> DataFrame:
     votes = (
         grams.join(templates, (F.xxhash64("text_gram") == F.col("hash")) & (F.col("text_gram") == F.col("gram")), "left")
         .where("at = -1 or gram is not null")
-        .groupBy("doc_id", "row", "n_words", "label", "exact", "grams", (F.col("at") - F.col("place")).alias("start"))
-        .agg(F.count("*").alias("votes"), F.collect_set("place").alias("places"))
+        .groupBy("doc_id", "row", "n_words", "label", "exact", "grams", "deciding", (F.col("at") - F.col("place")).alias("start"))
+        .agg(
+            F.count("*").alias("votes"), F.collect_set("place").alias("places"), F.first("deciders").alias("deciders"),
+            F.min("at").alias("first_at"), F.max("at").alias("last_at"),
+        )
     )
     along = Window.partitionBy("row", "label", "exact").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start").over(along) > DRIFT)
     merged = (
         votes.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "row", "n_words", "label", "exact", "grams", "span")
+        .groupBy("doc_id", "row", "n_words", "label", "exact", "grams", "deciding", "span")
         .agg(
             F.min("start").cast("long").alias("start"),
             F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("covered"),
+            F.first("deciders").alias("deciders"),
+            # Where the template's first and last word would stand, from the outermost matches.
+            F.min(F.struct("first_at", "start")).getField("start").alias("from"),
+            (F.max(F.struct("last_at", "start")).getField("start") + F.col("grams") + GRAM - 1).alias("until"),
         )
         .withColumn("cover", F.when(F.col("label").isNotNull(), F.col("covered") / F.col("grams")))
     )
     phrase = F.col("exact") & (F.col("cover") == 1)
-    found = phrase | (~F.col("exact") & (F.col("cover") >= LEAST_COVER))
+    # Numbers decide only where the template has some.
+    numbered = F.col("deciding").rlike("[0-9]")
+    decided = F.array_join(F.transform(F.filter("deciders", lambda d: (
+        (d["at"] >= F.col("from")) & (d["at"] < F.col("until")) & (numbered | ~d["word"].isin(*NUMBERS))
+    )), lambda d: d["word"]), " ")
+    found = phrase | (~F.col("exact") & (F.col("cover") >= LEAST_COVER) & (decided == F.col("deciding")))
 
     def names(condition):
         return F.array_join(F.sort_array(F.collect_set(F.when(condition, F.col("label")))), ",")

@@ -65,6 +65,18 @@ def test_licenses_survive_small_edits(spark):
     assert [r.n_words for r in rows[2:]] == [0, 0, 3, 2]
 
 
+def test_license_notices_with_another_deciding_word(spark):
+    gpl = licenses.NOTICES["gpl-3"]
+    texts = [
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        gpl.replace("version 3", "version 2"), gpl.replace("General", "Lesser General"), gpl,
+        gpl.replace("This work", "This whole work") + " or 4", licenses.NOTICES["cc-by"],
+    ]
+    rows = licenses.license_labels(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["", "", "", "", "gpl-3", "gpl-3", "cc-by"]
+
+
 def test_toxicity_folds_spelling_and_knows_exceptions():
     lexicon = (("clown", 5.0), ("idiot", 5.0))
     assert toxicity.density("You 1D10T!", lexicon) > 0
