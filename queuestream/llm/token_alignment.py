@@ -14,9 +14,11 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +35,8 @@ BYTE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 LONG_SPACE = re.compile(r"\s{1000}")
 # A pair of ids as one number: the first id times this, plus the second.
 SECOND_IDS = 1 << 20
-# Texts encoded at once: about this many characters, or one longer text.
-CHARACTERS = 1 << 20
+# What a task handles at once: rows with about this many bytes of text or links, or one longer row.
+TOGETHER = 1 << 20
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -145,6 +147,13 @@ def overlaps(first_sizes: np.ndarray, second_sizes: np.ndarray) -> tuple[np.ndar
     return first, second, first_ends[first] == second_ends[second]
 
 
+def pieces_of(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A batch in consecutive pieces, each of rows whose ``sizes`` add up to about TOGETHER."""
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // TOGETHER)) + 1).tolist(), len(batch)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """(doc_id, n_a, n_b, n_groups, groups_sha256, links) of each row of ``docs`` (doc_id, text).
 
@@ -156,12 +165,10 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = token_pair(byte_file, piece_file)
         for batch in batches:
-            ids, texts = batch.column("doc_id"), [text or "" for text in batch.column("text").to_pylist()]
-            past = np.cumsum([len(text) for text in texts]) // CHARACTERS
-            cuts = [0, *(np.flatnonzero(np.diff(past)) + 1).tolist(), len(texts)]
-            for start, end in zip(cuts, cuts[1:]):
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+            for piece in pieces_of(batch, sizes):
                 rows = []
-                for first, second in both.encode(texts[start:end]):
+                for first, second in both.encode([text or "" for text in piece.column("text").to_pylist()]):
                     if not len(first):
                         rows.append((0, 0, 0, "", []))
                         continue
@@ -173,7 +180,7 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                     rows.append((len(first), len(second), int(groups[0][-1]) + 1, digest, links))
                 n_a, n_b, n_groups, digests, links = zip(*rows) if rows else ([],) * 5
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": ids.slice(start, end - start), "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
+                    "doc_id": piece.column("doc_id"), "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
                     "groups_sha256": pa.array(digests, pa.string()), "links": pa.array(links, pa.list_(pa.int64())),
                 })
 
@@ -202,13 +209,13 @@ def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times, best = shared.value
-        for batch in batches:
-            links = batch.column("links")
+        for piece in chain.from_iterable(pieces_of(b, 8 * b.column("links").value_lengths().to_numpy()) for b in batches):
+            links = piece.column("links")
             place = np.searchsorted(known, links.flatten().to_numpy())
             until = np.cumsum(links.value_lengths().to_numpy())
             sums = [np.concatenate([[0], np.cumsum(values[place])]) for values in (best, times)]
             before = np.concatenate([[0], until[:-1]])
-            yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in names} | {
+            yield pa.RecordBatch.from_pydict({name: piece.column(name) for name in names} | {
                 "n_links": until - before, "n_best": sums[0][until] - sums[0][before],
                 "count_sum": sums[1][until] - sums[1][before],
             })
