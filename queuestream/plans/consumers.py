@@ -11,7 +11,7 @@ results do not depend on how segments were grouped into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,11 +21,12 @@ from queuestream.operators.customers import customer_activity, merge_customer_ac
 from queuestream.operators.publishing import events_envelopes, envelope_messages, outbox_messages
 from queuestream.session import new_run_dir
 from queuestream.sources.files import read_csv, write_csv
-from queuestream.sources.queue_log import LOG_SCHEMA, _exists, publish, read_log, read_queue_stream
+from queuestream.sources.queue_log import LOG_SCHEMA, _exists, publish, read_log, read_queue_stream, select_queue
 from queuestream.sources.tables import table
 from queuestream.streaming import handlers as H
 from queuestream.streaming import jobs
-from queuestream.streaming.runner import drain, start
+from queuestream.streaming.landing import land_csv_files, read_landed_files
+from queuestream.streaming.runner import cached, drain, read_progress, start
 
 WAGERS = "wagers"
 
@@ -70,11 +71,14 @@ def empty_log(spark: SparkSession) -> DataFrame:
 
 
 def land_log(
-    spark: SparkSession, tables_dir: str, run: str, max_messages: int = 1000, time_limit_ms: int | None = 1000
+    spark: SparkSession, tables_dir: str, run: str, max_messages: int = 1000, time_limit_ms: int | None = 1000,
+    queue: str | None = None,
 ) -> str:
-    """Publish the ``queue_log`` table into ``run``'s queue log and return its root."""
-    root = f"{run}/log"
-    publish(table(spark, tables_dir, "queue_log"), root, max_messages=max_messages, time_limit_ms=time_limit_ms)
+    """Publish the ``queue_log`` table, or one queue of it, into ``run``'s queue log and return its root."""
+    root, log = f"{run}/log", table(spark, tables_dir, "queue_log")
+    if queue is not None:
+        log = select_queue(log, queue)
+    publish(log, root, max_messages=max_messages, time_limit_ms=time_limit_ms)
     return root
 
 
@@ -92,7 +96,7 @@ def _consume_with_preview(
     segments_per_batch: int | None,
 ) -> str:
     run = new_run_dir(spark, job)
-    root = land_log(spark, tables_dir, run, max_messages, time_limit_ms)
+    root = land_log(spark, tables_dir, run, max_messages, time_limit_ms, queue)
     stream = read_queue_stream(spark, root, queue, segments_per_batch=default_segments(spark, segments_per_batch))
     decoded = decode(stream, "body", keep=["seq", "queue", "enqueued_at", "slot", "chunk", "body"])
     drain(
@@ -136,41 +140,70 @@ def batch_preview(
 def microbatch_max_messages(
     spark: SparkSession, tables_dir: str, queue: str = WAGERS, max_messages: int = 2000
 ) -> DataFrame:
-    """Batches cut by count alone; every micro-batch read holds at most ``max_messages``."""
+    """Batches cut by count alone: one row per micro-batch, with the size that the stream reports."""
     run = new_run_dir(spark, "microbatch_max_messages")
-    root = land_log(spark, tables_dir, run, max_messages, None)
+    root = land_log(spark, tables_dir, run, max_messages, None, queue)
     stream = read_queue_stream(spark, root, queue, segments_per_batch=1)
-    progress = drain(stream, [H.count_sink(f"{run}/counts")], f"{run}/checkpoint")
-    largest = max((p.get("numInputRows", 0) for p in progress), default=0)
-    if largest > max_messages:
-        raise AssertionError(f"a micro-batch read {largest} messages, over the cap of {max_messages}")
-    return merged_counts(spark, f"{run}/counts").select("first_seq", "last_seq", "n_rows")
+    drain(stream, [H.count_sink(f"{run}/counts")], f"{run}/checkpoint", progress=f"{run}/progress")
+    if not _exists(spark, f"{run}/counts"):
+        return spark.createDataFrame([], "first_seq long, last_seq long, n_rows long")
+    counts = spark.read.parquet(f"{run}/counts").groupBy("spark_batch_id").agg(
+        F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq")
+    )
+    read = read_progress(spark, f"{run}/progress")
+    return counts.join(read, F.col("spark_batch_id") == F.col("batchId")).select(
+        "first_seq", "last_seq", F.col("numInputRows").alias("n_rows")
+    )
+
+
+# A stored batch as one number: its slot times this, plus its chunk.
+CHUNKS = 1_000_000
 
 
 def batch_cache(
-    spark: SparkSession, tables_dir: str, queue: str = WAGERS, segments_per_batch: int | None = None
+    spark: SparkSession, tables_dir: str, queue: str = WAGERS, segments_per_batch: int | None = None,
+    max_messages: int = 1000,
 ) -> DataFrame:
-    """Per micro-batch: rows counted, rows landed and rows read from the source, which agree."""
+    """Per stored batch: rows counted, rows landed and rows read from the source, which agree.
+
+    Each micro-batch is materialized once for the preview, the count and the landing.  The
+    rows read are observed below the materialized rows, so an action that read the source
+    again would show.
+    """
     run = new_run_dir(spark, "batch_cache")
-    root = land_log(spark, tables_dir, run, 1000, 1000)
-    stream = read_queue_stream(spark, root, queue, segments_per_batch=default_segments(spark, segments_per_batch))
+    root = land_log(spark, tables_dir, run, max_messages, 1000, queue)
+    segments = default_segments(spark, segments_per_batch)
+    stream = read_queue_stream(spark, root, queue, segments_per_batch=segments)
+    code = F.col("slot") * CHUNKS + F.col("chunk")
+    # A histogram with a bin for each possible batch counts each exactly.
+    sizes = F.call_function("histogram_numeric", code.cast("double"), F.lit(max(2, segments * max_messages)))
+    preview = H.console_sink(20)
+
+    def counted(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy(code.alias("batch")).agg(F.min("seq").alias("first_seq"), F.count("*").alias(column))
 
     def count_and_land(df: DataFrame, batch_id: int) -> None:
-        n_rows = df.count()
-        out = H.batch_dir(f"{run}/landed", batch_id)
-        df.select("seq", "body").write.mode("overwrite").parquet(out)
-        n_landed = spark.read.parquet(out).count()
-        first = df.agg(F.min("seq")).first()[0]
-        spark.createDataFrame(
-            [(batch_id, first, n_rows, n_landed)], "batch_id long, first_seq long, n_rows long, n_landed long"
-        ).write.mode("overwrite").parquet(H.batch_dir(f"{run}/handled", batch_id))
-
-    progress = drain(stream, [H.console_sink(20), count_and_land], f"{run}/checkpoint")
-    read = spark.createDataFrame(
-        [(int(p["batchId"]), int(p["numInputRows"])) for p in progress], "batch_id long, n_read long"
-    )
-    handled = spark.read.parquet(f"{run}/handled")
-    return handled.join(read, "batch_id", "left").select("first_seq", "n_rows", "n_landed", "n_read")
+        source = Observation()
+        with cached(df.observe(source, sizes.alias("sizes"))) as rows:
+            preview(rows, batch_id)
+            counted(rows, "n_rows").write.mode("overwrite").parquet(H.batch_dir(f"{run}/counts", batch_id))
+            rows.select("slot", "chunk", "seq", "body").write.mode("overwrite").parquet(H.batch_dir(f"{run}/landed", batch_id))
+            read = [(int(bin["x"]), int(bin["y"])) for bin in source.get["sizes"] or []]
+        spark.createDataFrame(read, "batch long, n_read long").write.mode("overwrite").parquet(
+            H.batch_dir(f"{run}/read", batch_id)
+        )
+
+    drain(stream, [count_and_land], f"{run}/checkpoint", cache=False)
+    if not _exists(spark, f"{run}/counts"):
+        return spark.createDataFrame([], "first_seq long, n_rows long, n_landed long, n_read long")
+    parts = spark.read.parquet(f"{run}/counts")
+    for part in (counted(spark.read.parquet(f"{run}/landed"), "n_landed"), spark.read.parquet(f"{run}/read")):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    # Segments cut a batch anywhere, so two micro-batches may each hold a part of it.
+    return parts.groupBy("batch").agg(
+        F.min("first_seq").alias("first_seq"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_rows", "n_landed", "n_read")),
+    ).drop("batch")
 
 
 def foreach_batch_type_totals(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
@@ -215,6 +248,30 @@ def land_queue_as_csv(spark: SparkSession, tables_dir: str, segments_per_batch:
     return read_landed_csv(spark, f"{run}/csv")
 
 
+def csv_by_queue_and_type(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
+    """Consume every queue and land valid envelopes as CSV, a folder for each queue and event type."""
+    run = new_run_dir(spark, "csv_by_queue_and_type")
+    root = land_log(spark, tables_dir, run)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
+    rows = H.decoded_flat(stream).where(~F.col("is_corrupt")).drop("is_corrupt")
+    land_csv_files(rows, f"{run}/csv", f"{run}/checkpoint", partition_by=("queue", "type")).awaitTermination()
+    landed = read_landed_files(spark, f"{run}/csv", rows.schema)
+    return landed.select("seq", "queue", *ENVELOPE_STRING_FIELDS, *(c for c in rows.columns if c.startswith("transaction_")))
+
+
+def outbox_to_csv(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
+    """The whole route: publish the outbox, consume the queues with preview and count, save as CSV."""
+    run = new_run_dir(spark, "outbox_to_csv")
+    root = f"{run}/log"
+    publish(outbox_messages(table(spark, tables_dir, "outbox")), root)
+    stream = read_queue_stream(spark, root, segments_per_batch=default_segments(spark, segments_per_batch))
+    drain(stream, [H.console_sink(20), H.count_sink(f"{run}/counts"), H.csv_sink(f"{run}/csv")], f"{run}/checkpoint")
+    return read_landed_csv(spark, f"{run}/csv").withColumnRenamed("seq", "outbox_id").select(
+        "outbox_id", "queue", *ENVELOPE_STRING_FIELDS,
+        "transaction_base_amount", "transaction_customer_amount", "transaction_date",
+    )
+
+
 def land_parquet_by_date(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """Consume every queue and land valid envelopes partitioned by queue and event date."""
     run = new_run_dir(spark, "land_parquet_by_date")
@@ -638,6 +695,28 @@ def merge_queues(
     return spark.read.parquet(f"{run}/out")
 
 
+# Amounts beyond 32 bits, and only the fields that a settlement report needs.
+WIDE_AMOUNTS = "id string, type string, Transaction struct<BaseAmount: bigint, CustomerAmount: bigint>"
+
+
+def typed_queue_stream(
+    spark: SparkSession, tables_dir: str, queue: str = WAGERS, schema: T.StructType | str = WIDE_AMOUNTS,
+    segments_per_batch: int | None = None,
+) -> DataFrame:
+    """One queue consumed as a typed stream under the caller's schema, and drained."""
+    run = new_run_dir(spark, "typed_queue_stream")
+    root = land_log(spark, tables_dir, run, queue=queue)
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    typed = read_queue_stream(
+        spark, root, queue, segments_per_batch=default_segments(spark, segments_per_batch), schema=schema
+    ).drop("queue", "enqueued_at")
+    typed.writeStream.format("parquet").option("path", f"{run}/out").option(
+        "checkpointLocation", f"{run}/checkpoint"
+    ).outputMode("append").trigger(availableNow=True).start().awaitTermination()
+    return read_outputs(spark, f"{run}/out", typed.schema)
+
+
 def queue_read_stream(spark: SparkSession, tables_dir: str, segments_per_batch: int | None = None) -> DataFrame:
     """Every queue consumed as one unbounded table and drained; the messages as delivered."""
     run = new_run_dir(spark, "queue_read_stream")

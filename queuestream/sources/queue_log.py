@@ -11,16 +11,22 @@ in seq order, into groups of at most ``max_messages`` - the stored form of
 micro-batches bounded by a time limit and a message cap.
 
 Publishing appends and never overwrites; a queue appears when its first
-message is written.  Consumers read one queue's folder directly, so other
+message is written.  A publish under an id (``publish_once``) can be repeated
+after a failure without storing a message twice.  Consumers read one queue's folder directly, so other
 queues' files are never listed or admitted into a stream.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from queuestream.functions.envelope import decode
 from queuestream.operators.batching import assign_batches
 
 PROPERTIES_SCHEMA = T.StructType(
@@ -46,6 +52,7 @@ SEGMENT_SCHEMA = T.StructType(
         T.StructField("origin_queue", T.StringType(), True),
         T.StructField("slot", T.LongType(), True),
         T.StructField("chunk", T.IntegerType(), True),
+        T.StructField("publish_id", T.StringType(), True),
     ]
 )
 
@@ -76,6 +83,7 @@ def _complete(messages: DataFrame) -> DataFrame:
         "redelivered": F.lit(False),
         "properties": F.lit(None).cast(PROPERTIES_SCHEMA),
         "origin_queue": F.lit(None).cast("string"),
+        "publish_id": F.lit(None).cast("string"),
     }
     out = messages
     for name, value in defaults.items():
@@ -93,9 +101,9 @@ def publish(
     """Append ``messages`` (queue, seq, enqueued_at, body, ...) to the queue log.
 
     Segments hold at most ``max_messages`` rows.  Each message's consumer batch
-    is stored with it (see the module docstring); ``time_limit_ms=None`` means
-    batches are cut by count alone.  Nothing is deduplicated: publishing the
-    same rows twice stores them twice.
+    is stored with it (see the module docstring).  ``time_limit_ms=None`` means
+    batches are cut by count alone; then each segment holds exactly one batch.
+    Nothing is deduplicated: publishing the same rows twice stores them twice.
     """
     if max_messages < 1:
         raise ValueError("max_messages must be at least 1")
@@ -103,6 +111,10 @@ def publish(
         raise ValueError("time_limit_ms must be at least 1")
     full = _complete(messages)
     batched = assign_batches(full, max_messages=max_messages, time_limit_ms=time_limit_ms)
+    if time_limit_ms is None:
+        # Whole batches in each task: all are full but a queue's last one, which the order
+        # below puts last, so files are cut where batches end.
+        batched = batched.repartition("queue", "chunk")
     (
         batched.select(*[f.name for f in LOG_SCHEMA.fields])
         .sortWithinPartitions("queue", "slot", "chunk", "seq")
@@ -113,6 +125,59 @@ def publish(
     )
 
 
+def publish_once(
+    messages: DataFrame,
+    root: str,
+    publish_id: str,
+    max_messages: int = DEFAULT_MAX_MESSAGES,
+    time_limit_ms: int | None = DEFAULT_TIME_LIMIT_MS,
+    after_segment: Callable[[str], None] | None = None,
+) -> int:
+    """Publish ``messages`` so that a failed publish can simply be repeated under its id.
+
+    The segments are first written beside the queues, where no consumer looks.
+    Once all are complete, they are moved into their queues one by one, and
+    ``after_segment`` is called with each new path.  A repeat after a failure
+    while writing writes anew; after a failure while moving, it moves what is
+    left, so consumers see every segment once.  A repeat after a success adds
+    nothing, whatever ``messages`` holds.  Returns the number of segments added.
+    One publish id must not be used by two publishers at the same time.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9.-]+", publish_id):
+        raise ValueError("a publish id holds letters, digits, dots and hyphens only")
+    spark = messages.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    base = path(f"{root.rstrip('/')}/_publishing/{publish_id}")
+    files = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    complete = path(base, "complete")
+    if not files.exists(complete):
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        written = messages.withColumn("publish_id", F.lit(publish_id))
+        publish(written, path(base, attempt).toString(), max_messages, time_limit_ms)
+        # Renaming is one step, so a partly written name is never taken for a complete one.
+        note = path(base, f"{attempt}.name")
+        out = files.create(note, False)
+        out.write(bytearray(attempt.encode()))
+        out.close()
+        if not files.rename(note, complete):
+            raise RuntimeError(f"publish {publish_id} is already being completed")
+    stream = files.open(complete)
+    attempt = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    moved = 0
+    for folder in files.globStatus(path(base, f"{attempt}/queue=*")) or []:
+        queue = path(root, folder.getPath().getName())
+        files.mkdirs(queue)
+        for segment in files.listStatus(folder.getPath()):
+            target = path(queue, segment.getPath().getName())
+            if not files.rename(segment.getPath(), target):
+                raise RuntimeError(f"could not move a segment to {target.toString()}")
+            moved += 1
+            if after_segment is not None:
+                after_segment(target.toString())
+    return moved
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -143,9 +208,17 @@ def read_queue_stream(
     root: str,
     queue: str | None = None,
     segments_per_batch: int | None = 1,
+    schema: T.StructType | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """A queue (or every queue) as an unbounded table of stored messages.
 
+    With ``schema``, bodies are decoded under it: the stream then has queue, seq and
+    enqueued_at, the schema's columns and ``is_corrupt``.  Only declared fields are parsed.
+
+    With ``archive``, segments leave their queue for that folder once the batch that
+    consumed them is committed and the next one begins (see ``streaming.runner.empty_queues``).
+
     Each micro-batch admits at most ``segments_per_batch`` new segments, so it
     holds at most ``segments_per_batch * max_messages`` messages; None admits all
     that are present.  One queue is
@@ -154,12 +227,24 @@ def read_queue_stream(
     """
     if segments_per_batch is not None and segments_per_batch < 1:
         raise ValueError("segments_per_batch must be at least 1")
-    limit = {} if segments_per_batch is None else {"maxFilesPerTrigger": segments_per_batch}
+    options = {} if segments_per_batch is None else {"maxFilesPerTrigger": segments_per_batch}
+    if archive is not None:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
     if queue is None:
-        reader = spark.readStream.schema(LOG_SCHEMA).options(**limit)
-        return reader.parquet(root)
-    reader = spark.readStream.schema(SEGMENT_SCHEMA).options(**limit)
-    return reader.parquet(declare_queue(spark, root, queue)).withColumn("queue", F.lit(queue))
+        stream = spark.readStream.schema(LOG_SCHEMA).options(**options).parquet(root)
+    else:
+        reader = spark.readStream.schema(SEGMENT_SCHEMA).options(**options)
+        stream = reader.parquet(declare_queue(spark, root, queue)).withColumn("queue", F.lit(queue))
+    return stream if schema is None else decode(stream, schema=schema, keep=["queue", "seq", "enqueued_at"])
+
+
+def read_archive(spark: SparkSession, root: str, archive: str) -> DataFrame:
+    """The messages that consumers of the log at ``root`` moved to ``archive``, as a static table."""
+    # The file source keeps a segment's whole path below the archive folder.
+    moved = f"{archive.rstrip('/')}{spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root).toUri().getPath()}"
+    if not _exists(spark, moved):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return read_log(spark, moved)
 
 
 def select_queue(log: DataFrame, queue: str) -> DataFrame:

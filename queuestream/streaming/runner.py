@@ -15,15 +15,77 @@ checkpoint: a second consumer with its own checkpoint sees every message again.
 from __future__ import annotations
 
 import contextlib
+import threading
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+
+from queuestream.sources.queue_log import SEGMENT_SCHEMA, queue_path, read_queue_stream
 
 Handler = Callable[[DataFrame, int], None]
 
-PROGRESS_KEY = "spark.sql.streaming.numRecentProgressUpdates"
+CLEANER_KEY = "spark.sql.streaming.fileSource.cleaner.numThreads"
+# Holds only the empty segments that end a consumer's run over all queues.
+END_QUEUE = "_end"
+PROGRESS_SCHEMA = "batchId long, numInputRows long, timestamp string, batchDuration long"
+
+
+class ProgressLog(StreamingQueryListener):
+    """Stores the progress report of each micro-batch of one query as a JSON file.
+
+    Reports go to ``path`` as they come, one file a batch, so none is dropped however many
+    batches a query runs; a batch that is replayed after a restart replaces its report.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.name = f"consumer-{uuid.uuid4().hex}"
+        self.run_id = None
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.name != self.name:
+            return
+        context = self.spark.sparkContext
+        file = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch-{progress.batchId}.json")
+        out = file.getFileSystem(context._jsc.hadoopConfiguration()).create(file, True)
+        out.write(bytearray(progress.json.encode()))
+        out.close()
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run_id:
+            self.ended.set()
+
+
+@contextlib.contextmanager
+def progress_log(spark: SparkSession, path: str) -> Iterator[ProgressLog]:
+    """Store the progress of the query started inside the block under the log's ``name``.
+
+    The block must end the query; all its reports are then stored.
+    """
+    log = ProgressLog(spark, path)
+    spark.streams.addListener(log)
+    try:
+        yield log
+        log.ended.wait(60)
+    finally:
+        spark.streams.removeListener(log)
+
+
+def read_progress(spark: SparkSession, path: str) -> DataFrame:
+    """(batchId, numInputRows, timestamp, batchDuration) of each batch that a progress log stored."""
+    return spark.read.schema(PROGRESS_SCHEMA).json(path)
 
 
 @contextlib.contextmanager
@@ -81,22 +143,38 @@ def start(
 
 
 def drain(
-    stream: DataFrame,
-    handlers: Sequence[Handler],
-    checkpoint: str,
-    cache: bool = True,
-    keep_progress: int = 100000,
-) -> list[dict]:
-    """Consume everything present, wait for the stop, and return the batch progress reports."""
-    spark = stream.sparkSession
-    previous = spark.conf.get(PROGRESS_KEY, None)
-    spark.conf.set(PROGRESS_KEY, str(keep_progress))
+    stream: DataFrame, handlers: Sequence[Handler], checkpoint: str, cache: bool = True, progress: str | None = None
+) -> None:
+    """Consume everything present and wait for the stop; ``progress`` names a folder for batch reports."""
+    if progress is None:
+        start(stream, handlers, checkpoint, drain=True, cache=cache).awaitTermination()
+        return
+    with progress_log(stream.sparkSession, progress) as log:
+        start(stream, handlers, checkpoint, drain=True, cache=cache, name=log.name).awaitTermination()
+
+
+def empty_queues(
+    spark: SparkSession, root: str, archive: str, handlers: Sequence[Handler], checkpoint: str,
+    queue: str | None = None, segments_per_batch: int | None = 1,
+) -> None:
+    """Consume a queue (or all) until it is empty; consumed segments move to ``archive``.
+
+    A segment moves only after its batch is committed.  The file source moves the segments
+    of one batch when the next begins, so an empty segment at the end makes it move the
+    last ones.  After a stop in between, the checkpoint still knows what was consumed, and
+    the next run moves it.  Other consumers with their own checkpoints get only what is left.
+    """
+    previous = spark.conf.get(CLEANER_KEY, None)
+    # Moved by the query's own thread, segments are in place when the query stops.
+    spark.conf.set(CLEANER_KEY, "0")
     try:
-        query = start(stream, handlers, checkpoint, drain=True, cache=cache)
-        query.awaitTermination()
-        return [p for p in query.recentProgress if p.get("numInputRows", 0) or p.get("batchId") is not None]
+        for last in (False, True):
+            if last:
+                end = spark.createDataFrame([], SEGMENT_SCHEMA).coalesce(1)
+                end.write.mode("append").parquet(queue_path(root, queue or END_QUEUE))
+            drain(read_queue_stream(spark, root, queue, segments_per_batch, archive=archive), handlers, checkpoint)
     finally:
         if previous is None:
-            spark.conf.unset(PROGRESS_KEY)
+            spark.conf.unset(CLEANER_KEY)
         else:
-            spark.conf.set(PROGRESS_KEY, previous)
+            spark.conf.set(CLEANER_KEY, previous)

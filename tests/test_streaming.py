@@ -9,7 +9,7 @@ from queuestream.session import new_run_dir
 from queuestream.sources.queue_log import publish, read_log, read_queue_stream
 from queuestream.streaming import handlers as H
 from queuestream.streaming import jobs
-from queuestream.streaming.runner import cached, drain
+from queuestream.streaming.runner import cached, drain, read_progress
 
 START = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
 
@@ -83,9 +83,10 @@ def test_micro_batches_respect_the_cap(spark):
     run = new_run_dir(spark, "test_cap")
     root = f"{run}/log"
     publish(messages(spark), root, max_messages=4, time_limit_ms=None)
-    progress = drain(read_queue_stream(spark, root, "wagers", segments_per_batch=1), [lambda df, i: df.count()], f"{run}/ck")
-    sizes = [p["numInputRows"] for p in progress if p["numInputRows"]]
-    assert sum(sizes) == 30 and max(sizes) <= 4
+    stream = read_queue_stream(spark, root, "wagers", segments_per_batch=1)
+    drain(stream, [lambda df, i: df.count()], f"{run}/ck", progress=f"{run}/progress")
+    sizes = sorted(r.numInputRows for r in read_progress(spark, f"{run}/progress").collect())
+    assert sizes == [2] + [4] * 7
 
 
 def test_cached_releases_even_when_the_block_fails(spark):
