@@ -62,3 +62,13 @@ def envelope_messages(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(
         "queue", "seq", "enqueued_at", envelope_json(*[F.col(c) for c in ENVELOPE_FIELDS]).alias("body")
     )
+
+
+UNROUTED = "unrouted"
+
+
+def route_messages(messages: DataFrame, bindings: DataFrame, vhost: str = "/") -> DataFrame:
+    """Each message once for every queue bound to its exchange and routing key; unbound keys go to ``unrouted``."""
+    bound = bindings.where(F.col("vhost") == vhost).select("exchange", "routing_key", F.col("queue").alias("_to")).distinct()
+    routed = messages.drop("queue").join(bound, ["exchange", "routing_key"], "left")
+    return routed.withColumn("queue", F.coalesce("_to", F.lit(UNROUTED))).drop("_to")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from queuestream.functions.envelope import ENVELOPE_STRING_FIELDS, decode, flatten
 from queuestream.functions.times import parse_instant, utc_date
 from queuestream.operators.customers import customer_activity, merge_customer_activity
-from queuestream.operators.publishing import events_envelopes, envelope_messages, outbox_messages
+from queuestream.operators.publishing import events_envelopes, envelope_messages, outbox_messages, route_messages
 from queuestream.session import new_run_dir
 from queuestream.sources.files import read_csv, write_csv
 from queuestream.sources.queue_log import LOG_SCHEMA, _exists, publish, read_log, read_queue_stream, select_queue
@@ -432,6 +432,14 @@ def publish_events_table(spark: SparkSession, tables_dir: str, max_messages: int
     return read_log(spark, root).select("queue", "seq", "enqueued_at", "body")
 
 
+def publish_through_exchange(spark: SparkSession, tables_dir: str, max_messages: int = 1000) -> DataFrame:
+    """Publish the log's messages anew by exchange and routing key; read every queue's copies back."""
+    root = f"{new_run_dir(spark, 'publish_through_exchange')}/log"
+    messages = table(spark, tables_dir, "queue_log").select("exchange", "routing_key", "seq", "enqueued_at", "body")
+    publish(route_messages(messages, table(spark, tables_dir, "queue_bindings")), root, max_messages=max_messages)
+    return read_log(spark, root).select("queue", "seq", "enqueued_at", "body")
+
+
 def compact_segments(spark: SparkSession, tables_dir: str, small: int = 100, max_messages: int = 1000) -> DataFrame:
     """Rewrite a log of small segments into segments of up to ``max_messages``; read it back.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from queuestream.functions.envelope import ENVELOPE_FIELDS, encode, envelope_json, flatten, parse_envelope
-from queuestream.operators import batching, customers, latency, offsets, quality, queues, segments, sketches
+from queuestream.operators import batching, customers, latency, money, offsets, quality, queues, recorded, segments, sketches
 from queuestream.operators.connector import connector_batches as live_batches
 from queuestream.operators.publishing import events_envelopes
 from queuestream.operators.messages import decoded, events, valid
@@ -323,3 +323,25 @@ def stream_late_dropped(spark: SparkSession, tables_dir: str, delay_s: float = 3
 def envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shared events table as envelope JSON bodies: id and body, nulls written as JSON null."""
     return encode(events_envelopes(table(spark, tables_dir, "events")), keep=["id"])
+
+
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deposit and withdrawal requests with their outcomes, amounts and time taken."""
+    return money.payment_reconciliation(_log(spark, tables_dir))
+
+
+def betting_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each brand earns from wagers per UTC day."""
+    return money.betting_revenue_daily(
+        _log(spark, tables_dir), table(spark, tables_dir, "event_types"), table(spark, tables_dir, "customer_accounts")
+    )
+
+
+def queue_throughput_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, bytes and waiting time of each batch that a consumer run recorded."""
+    return recorded.queue_throughput_by_batch(table(spark, tables_dir, "consumer_batches"), _log(spark, tables_dir))
+
+
+def recorded_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that a recorded consumer run lost or processed more than once."""
+    return recorded.recorded_run_audit(table(spark, tables_dir, "consumer_batches"), _log(spark, tables_dir))
