@@ -36,7 +36,7 @@ def _buckets(df: DataFrame, n: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _bucket_of(cols: list[str], types: list, cuts: list[tuple]) -> Column:
+def bucket_of(cols: list[str], types: list, cuts: list[tuple]) -> Column:
     """Number of cut points at or below each row's ``(cols)``: its bucket.
 
     A binary search written as a Spark higher-order ``aggregate`` over an array
@@ -103,7 +103,7 @@ def with_range_bucket(df: DataFrame, keys: list[str], order: list[str], n: int |
             sort_cols.append(c)
     cuts = cut_points(staged, sort_cols, _buckets(df, n))
     kinds_staged = {f.name: f.dataType for f in staged.schema.fields}
-    bucket = _bucket_of(sort_cols, [kinds_staged[c] for c in sort_cols], cuts)
+    bucket = bucket_of(sort_cols, [kinds_staged[c] for c in sort_cols], cuts)
     bucketed = staged.withColumn(BUCKET, bucket.cast("int"))
     return bucketed.drop(*[c for c in sort_cols if c.startswith("_rb")])
 

@@ -1,15 +1,12 @@
-"""Customer behaviour segments, hourly volume forecasts and watermark-late messages."""
+"""Customer behaviour segments and hourly volume forecasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from queuestream.session import materialize
-
 from queuestream.functions.times import MICROS_PER_HOUR, seconds_between, utc_date, utc_hour, utc_hour_of_day
 from queuestream.operators.messages import valid
-from queuestream.operators.ordered import running_max_before
 
 FEATURES = [
     "log_messages", "wager_share", "payment_share", "account_share", "bonus_share",
@@ -106,23 +103,3 @@ def volume_forecast(log: DataFrame, history_days: int = 7) -> DataFrame:
         ((F.col("mean") + F.col("sd")) * F.col("trend")).alias("high"),
     )
     return out
-
-
-def watermark_late(log: DataFrame, delay_s: float = 3600.0) -> DataFrame:
-    """Messages an event-time aggregation with ``delay_s`` watermark delay may drop.
-
-    Taking messages in publish order, the watermark a message meets is the
-    greatest event time among all earlier messages minus the delay; a message
-    whose own event time is below it is late.  The running maximum over the
-    whole log is a range-bucketed scan, so no task holds the log.
-    """
-    v = valid(log, keep=["seq", "queue", "body"]).where(F.col("event_ts").isNotNull())
-    # The scan samples, then reads its input again; keep one narrow copy instead of re-decoding.
-    narrow = materialize(v.select("seq", "queue", "type", "event_ts", F.lit(0).alias("_all")))
-    scanned = running_max_before(narrow, ["_all"], ["seq"], "event_ts", "_ahead")
-    watermark = F.timestamp_micros(F.unix_micros("_ahead") - F.lit(int(delay_s * 1_000_000)))
-    late = scanned.withColumn("watermark_ts", watermark).where(F.col("event_ts") < F.col("watermark_ts"))
-    return late.select(
-        "seq", "queue", "type", "event_ts", "watermark_ts",
-        seconds_between(F.col("watermark_ts"), F.col("event_ts")).alias("behind_s"),
-    )

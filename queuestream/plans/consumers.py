@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from queuestream.functions.envelope import ENVELOPE_STRING_FIELDS, decode, flatten
 from queuestream.functions.times import parse_instant, utc_date
 from queuestream.operators.customers import customer_activity, merge_customer_activity
+from queuestream.operators.messages import valid
+from queuestream.operators.ordered import bucket_of
 from queuestream.operators.publishing import events_envelopes, envelope_messages, outbox_messages, route_messages
 from queuestream.session import new_run_dir
 from queuestream.sources.files import read_csv, write_csv
@@ -26,7 +28,7 @@ from queuestream.sources.tables import table
 from queuestream.streaming import handlers as H
 from queuestream.streaming import jobs
 from queuestream.streaming.landing import land_csv_files, read_landed_files
-from queuestream.streaming.runner import cached, drain, read_progress, start
+from queuestream.streaming.runner import cached, drain, progress_log, read_progress, start
 
 WAGERS = "wagers"
 
@@ -487,41 +489,52 @@ def csv_roundtrip_fidelity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv(spark, f"{run}/accounts", ACCOUNT_CSV_SCHEMA)
 
 
-def seq_waves(log: DataFrame, wave_rows: int) -> list[DataFrame]:
-    """``log`` cut into consecutive ranges of ``seq`` of about ``wave_rows`` messages each."""
+def seq_waves(log: DataFrame, wave_rows: int, folder: str) -> list[DataFrame]:
+    """``log`` cut into consecutive ranges of ``seq`` of about ``wave_rows`` messages each.
+
+    A log of several waves is written once under ``folder``, a part for each wave, so that
+    taking one wave never reads the others.
+    """
     count = -(-log.count() // wave_rows)
     if count <= 1:
         return [log]
     shares = [i / count for i in range(1, count)]
     cuts = sorted(set(log.agg(F.percentile_approx("seq", shares, 100 * count)).first()[0]))
-    ranges = zip([None, *cuts], [*cuts, None])
-    return [
-        log.where((F.lit(True) if low is None else F.col("seq") > low) & (F.lit(True) if high is None else F.col("seq") <= high))
-        for low, high in ranges
-    ]
+    # A cut is the last seq of its wave.
+    placed = log.withColumn("_before", F.col("seq") - 1)
+    wave = bucket_of(["_before"], [T.LongType()], [(cut,) for cut in cuts])
+    placed.withColumn("_wave", wave).drop("_before").write.partitionBy("_wave").parquet(folder)
+    stored = log.sparkSession.read.schema(T.StructType(log.schema.fields + [T.StructField("_wave", T.IntegerType())])).parquet(folder)
+    return [stored.where(F.col("_wave") == i).drop("_wave") for i in range(len(cuts) + 1)]
 
 
-def consume_in_order(log: DataFrame, run: str, build, needs_flush: bool = True, wave_rows: int = WAVE_ROWS) -> DataFrame:
+def consume_in_order(
+    log: DataFrame, run: str, build, needs_flush: bool = True, wave_rows: int = WAVE_ROWS, progress: str | None = None
+) -> DataFrame:
     """What ``build(read)`` emits for all of ``log``; ``read()`` opens a stream of the messages.
 
     The log is published in waves of rising ``seq``, and each wave is drained as one
     micro-batch on the same checkpoint.  The watermark moves only between waves, so a message
     can be late only against messages published before it.  The wave size depends on rows
-    alone; more cores do not change the result.
+    alone; more cores do not change the result.  ``progress`` names a folder for batch reports.
     """
     spark = log.sparkSession
     root, out = f"{run}/log", f"{run}/out"
 
     def drain_wave() -> T.StructType:
         built = build(lambda: read_queue_stream(spark, root, segments_per_batch=None))
-        query = (
+        writer = (
             built.writeStream.format("parquet").option("path", out)
-            .option("checkpointLocation", f"{run}/checkpoint").outputMode("append").trigger(availableNow=True).start()
+            .option("checkpointLocation", f"{run}/checkpoint").outputMode("append").trigger(availableNow=True)
         )
-        query.awaitTermination()
+        if progress is None:
+            writer.start().awaitTermination()
+        else:
+            with progress_log(spark, progress) as reports:
+                writer.queryName(reports.name).start().awaitTermination()
         return built.schema
 
-    for wave in seq_waves(log, wave_rows):
+    for wave in seq_waves(log, wave_rows, f"{run}/waves"):
         publish(wave, root, max_messages=1000, time_limit_ms=1000)
         schema = drain_wave()
     if needs_flush:
@@ -530,6 +543,26 @@ def consume_in_order(log: DataFrame, run: str, build, needs_flush: bool = True,
     return read_outputs(spark, out, schema)
 
 
+def late_messages(log: DataFrame, run: str, delay: str, wave_rows: int) -> DataFrame:
+    """Valid messages of ``log`` that a live event-time job drops: seq, queue, type, event_ts.
+
+    A stream with a watermark of ``delay`` passes on every message that still counts; what it
+    did not pass on was dropped.
+    """
+    counted = consume_in_order(
+        log, run, lambda read: jobs.on_time(read(), delay), needs_flush=False, wave_rows=wave_rows, progress=f"{run}/progress"
+    )
+    timed = valid(log, keep=["seq", "queue", "body"]).where(F.col("event_ts").isNotNull())
+    return timed.select("seq", "queue", "type", "event_ts").join(counted, "seq", "left_anti")
+
+
+def stream_late_dropped(spark: SparkSession, tables_dir: str, delay: str = "1 hour", batches: int = 6) -> DataFrame:
+    """Messages that an event-time stream job drops as too late when it reads the log in ``batches`` or more."""
+    log = table(spark, tables_dir, "queue_log")
+    wave_rows = max(1, min(WAVE_ROWS, -(-log.count() // batches)))
+    return late_messages(log, new_run_dir(spark, "stream_late_dropped"), delay, wave_rows)
+
+
 def _event_stream_job(spark: SparkSession, tables_dir: str, job: str, build, needs_flush: bool = True) -> DataFrame:
     """Run ``build(stream)`` over the whole stored log in publish order."""
     log = table(spark, tables_dir, "queue_log")

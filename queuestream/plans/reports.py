@@ -315,11 +315,6 @@ def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.volume_forecast(_log(spark, tables_dir))
 
 
-def stream_late_dropped(spark: SparkSession, tables_dir: str, delay_s: float = 3600.0) -> DataFrame:
-    """Messages an event-time stream aggregation with a one-hour watermark would drop as late."""
-    return segments.watermark_late(_log(spark, tables_dir), delay_s)
-
-
 def envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shared events table as envelope JSON bodies: id and body, nulls written as JSON null."""
     return encode(events_envelopes(table(spark, tables_dir, "events")), keep=["id"])

@@ -30,7 +30,10 @@ Handler = Callable[[DataFrame, int], None]
 CLEANER_KEY = "spark.sql.streaming.fileSource.cleaner.numThreads"
 # Holds only the empty segments that end a consumer's run over all queues.
 END_QUEUE = "_end"
-PROGRESS_SCHEMA = "batchId long, numInputRows long, timestamp string, batchDuration long"
+PROGRESS_SCHEMA = (
+    "batchId long, numInputRows long, timestamp string, batchDuration long, "
+    "stateOperators array<struct<numRowsDroppedByWatermark: long>>"
+)
 
 
 class ProgressLog(StreamingQueryListener):
@@ -84,7 +87,7 @@ def progress_log(spark: SparkSession, path: str) -> Iterator[ProgressLog]:
 
 
 def read_progress(spark: SparkSession, path: str) -> DataFrame:
-    """(batchId, numInputRows, timestamp, batchDuration) of each batch that a progress log stored."""
+    """One row for each batch that a progress log stored; see PROGRESS_SCHEMA."""
     return spark.read.schema(PROGRESS_SCHEMA).json(path)
 
 

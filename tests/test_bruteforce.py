@@ -436,19 +436,6 @@ def test_compacted_segments_respect_the_cap(spark, case):
     assert compacted.count() == len(m.messages)
 
 
-def test_watermark_late_messages(spark, case):
-    tables, m = case
-    ahead, want = None, []
-    for x in sorted((x for x in m.valid if x["event_ts"] is not None), key=lambda x: x["seq"]):
-        if ahead is not None:
-            mark = ahead - dt.timedelta(hours=1)
-            if x["event_ts"] < mark:
-                want.append((x["seq"], x["queue"], x["type"], x["event_ts"], mark,
-                             micros(mark - x["event_ts"]) / 1_000_000))
-        ahead = x["event_ts"] if ahead is None else max(ahead, x["event_ts"])
-    assert rows_of(reports.stream_late_dropped(spark, tables)) == expect(want)
-
-
 def test_customer_clusters_cover_every_customer_once(spark, case):
     tables, m = case
     rows = reports.customer_clusters(spark, tables, k=4).collect()
