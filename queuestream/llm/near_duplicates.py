@@ -150,6 +150,10 @@ def shingle_bytes(texts: pd.Series) -> pd.Series:
     return pd.Series([shingles(text, known).tobytes() for text in texts])
 
 
+# Spark would move a check of the result below the join that picks the texts, and hash them all.
+shingle_bytes = shingle_bytes.asNondeterministic()
+
+
 @F.pandas_udf(T.BooleanType())
 def sketches_agree(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([
@@ -244,7 +248,9 @@ def walk_on(sets: DataFrame, docs: DataFrame, walk: int) -> DataFrame:
         })
 
     reached = (
-        docs.select("doc_id", "text").join(sets.select("doc_id"), "doc_id").select(reach("text").alias("r"))
+        docs.select("doc_id", "text").join(sets.select("doc_id"), "doc_id")
+        # Only the texts that the join picks are hashed, see shingle_bytes.
+        .select(reach.asNondeterministic()("text").alias("r"))
         .groupBy("r.set_key").agg(F.first("r.nodes").alias("nodes"))
     )
     return materialize(sets.drop("nodes").join(reached, "set_key"))
@@ -306,16 +312,17 @@ def similar_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
+    """One row per document: doc_id, n_shingles, component_id, kept and text_hash.
 
     Documents are linked when their sets of five-word shingles have a Jaccard similarity
     of at least 0.75; component_id is the smallest doc_id reachable over links.  Texts
     without words are linked with nothing.  A null doc_id is never the smallest of a group
-    that has another, and is kept only if its group has none.
+    that has another, and is kept only if its group has none.  text_hash, Spark's xxhash64 of
+    the text, tells rows with the same doc_id apart.
     """
     docs = docs.select("doc_id", "text")
     prints = materialize(
-        docs.withColumn("p", fingerprint("text")).select("doc_id", "p.*")
+        docs.withColumn("p", fingerprint("text")).select("doc_id", F.xxhash64("text").alias("text_hash"), "p.*")
     )
     # Exact copies form one set before anything is compared.
     sets = materialize(
@@ -328,9 +335,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "set_key", F.coalesce("smallest", "doc_id").alias("component_id")
     )
     return (
-        prints.select("doc_id", "n_shingles", "set_key").join(grouped, "set_key", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        prints.select("doc_id", "n_shingles", "set_key", "text_hash").join(grouped, "set_key", "left")
+        .select(
+            "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"), "text_hash",
+        )
     )
 
 

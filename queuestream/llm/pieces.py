@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 400_000
+# Bounds the memory of each Python worker; frequent words come back at once.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_PAIRS = 100_000
 
 
 class KnownWords(dict):
@@ -69,8 +71,8 @@ class PieceCodec:
             f"{SPACE}*[^{SPACE}{LATIN}]*[{LATIN}]+|{SPACE}*[^{SPACE}{LATIN}]+|{SPACE}+"
             if marks_apart else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"
         )
-        self.fits = lru_cache(500_000)(self._fits)
-        self.whole = lru_cache(100_000)(lambda piece: self.merge(piece) == [piece])
+        self.fits = lru_cache(REMEMBERED_PAIRS)(self._fits)
+        self.whole = lru_cache(REMEMBERED_PAIRS)(lambda piece: self.merge(piece) == [piece])
         self.known = KnownWords(self._word)
         self.numbers = [str(i) for i in range(len(self.names))]
         self.plain = [name.replace(SPACE, " ") for name in self.names]

@@ -51,7 +51,7 @@ DATE = (
     rf"|\d{{1,2}}[ ]{MONTH}[ ]\d{{4}}(?!\d)|{MONTH}[ ]\d{{1,2}},?[ ]\d{{4}}(?!\d))"
 )
 PATTERN = re.compile(
-    r"""(?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)
+    r"""(?P<email>(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+)
     |(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:(?![ ](?:ANY_IP|ANY_DATE))[ .-]?\d{2,4}){2,6}(?!\d))
     |(?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){3,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
     |(?P<ip>(?<![\d.])ANY_IP)
