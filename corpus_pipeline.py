@@ -6,6 +6,8 @@ tables, and returns a DataFrame; ``run`` writes every stage's result to shared s
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies; of rows with equal doc_id and text, one.
 
-    Rows without a doc_id cannot be told apart by the grouping and all stay.
+    Different texts under one doc_id are both kept.  Rows without a doc_id cannot be told
+    apart by the grouping and all stay.
     """
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(kept, "doc_id").dropDuplicates(["doc_id"])
-    return named.select(*COLUMNS).union(docs.where("doc_id is null").select(*COLUMNS))
+    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id", "text_hash").distinct()
+    named = docs.where("doc_id is not null").withColumn("text_hash", F.xxhash64("text"))
+    chosen = named.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return chosen.select(*COLUMNS).union(docs.where("doc_id is null").select(*COLUMNS))
+
+
+KEY_SETTING = "spark.queuestream.pseudonymKey"
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with personal data replaced by linked pseudonyms."""
-    return pseudonyms.pseudonymise(docs, "change-me").withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    """Documents with personal data replaced by linked pseudonyms.
+
+    The key comes from the session's setting ``spark.queuestream.pseudonymKey``; without it,
+    each run makes its own secret key, and its pseudonyms are linked within that run only.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+    return pseudonyms.pseudonymise(docs, key).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
