@@ -556,7 +556,7 @@ def late_messages(log: DataFrame, run: str, delay: str, wave_rows: int) -> DataF
     return timed.select("seq", "queue", "type", "event_ts").join(counted, "seq", "left_anti")
 
 
-def stream_late_dropped(spark: SparkSession, tables_dir: str, delay: str = "1 hour", batches: int = 6) -> DataFrame:
+def stream_late_dropped(spark: SparkSession, tables_dir: str, delay: str = "1 hour", batches: int = 4) -> DataFrame:
     """Messages that an event-time stream job drops as too late when it reads the log in ``batches`` or more."""
     log = table(spark, tables_dir, "queue_log")
     wave_rows = max(1, min(WAVE_ROWS, -(-log.count() // batches)))
