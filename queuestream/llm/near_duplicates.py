@@ -4,8 +4,10 @@ Each distinct set of five-word shingles walks several independent trees: at ever
 minwise token, picked by the node's own hash, chooses the branch, so similar sets tend to
 stay together.  Within a node, sets are first linked to one centre, which joins groups of
 copies with few comparisons; nodes that still hold several groups are then compared
-across groups if that takes few comparisons.  The sets of all other nodes walk a new, larger
-number of deeper trees.  Every link is confirmed on the full sets.
+across groups if that takes few comparisons.  The sets of all other nodes walk more and
+deeper trees.  All walks use the minima that one pass over the texts finds, a short sketch
+made of them keeps unlike pairs from leaving a node, and every link is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -24,21 +26,28 @@ from queuestream.session import materialize
 SHINGLE = 5
 SIGNATURE = 128
 HASHED_TOGETHER = 16_384
+HASHED_ROWS = 500
 REMEMBERED_WORDS = 500_000
-# Depth, number of trees, and minima that each tree may pick from.  A pair of similarity s
-# parts in all trees with probability (1 - s ** depth) ** trees: 1 in 19,000 or less at 0.75.
-WALKS = ((3, 18, 7), (5, 37, 6), (8, 94, 9))
+# Depth, number of trees, and minima that each tree may pick from.  The first walk's trees share
+# no minima.  A pair of similarity 0.75 parts in all trees of a walk with a probability of at
+# most 1 in 10,000, which counts that deeper trees share minima.
+WALKS = ((3, 18, 7), (5, 60, 10), (8, 200, 12))
 # A node is compared at once if that takes at most half as many comparisons for each member.
 SMALL_NODE = 64
-# A pair at the threshold agrees on 96 of 128 minima on average, with a standard deviation
-# of 4.9; one that agrees on fewer than 68 is below the threshold but for one in 10 million.
-LEAST_AGREEING = 68
+# A sketch holds four bits of each minimum.  A pair at the threshold agrees on 98 of 128 on
+# average, with a standard deviation of 4.8; one in 10 million agrees on fewer than 70.
+LEAST_AGREEING = 70
+SKETCH_LONGS = SIGNATURE // 16
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(7)
-_functions = max(SIGNATURE, *(trees * width for _, trees, width in WALKS))
-FACTORS = _random.integers(1, 2**63, _functions, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-OFFSETS = _random.integers(0, 2**63, _functions, dtype=np.uint64)
+FACTORS = _random.integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+OFFSETS = _random.integers(0, 2**63, SIGNATURE, dtype=np.uint64)
 SEEDS = _random.integers(1, 2**63, max(trees for _, trees, _ in WALKS), dtype=np.uint64)
+WINDOWS = [
+    [np.arange(tree * width, (tree + 1) * width) if walk == 0 else _random.permutation(SIGNATURE)[:width]
+     for tree in range(trees)]
+    for walk, (_, trees, width) in enumerate(WALKS)
+]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -72,18 +81,18 @@ def shingles(text: str | None, known: WordHashes) -> np.ndarray:
     return np.unique(total)
 
 
-def signatures(sets: list[np.ndarray], functions: int = SIGNATURE) -> np.ndarray:
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """A row per set: its minima under independent hash functions; empty sets have zeros.
 
     Sets are hashed together in runs of bounded size, longer sets in several parts.
     """
-    lowest = np.full((functions, len(sets)), np.iinfo(np.uint64).max, np.uint64)
+    lowest = np.full((SIGNATURE, len(sets)), np.iinfo(np.uint64).max, np.uint64)
     rows, parts, filled = [], [], 0
 
     def hash_parts():
         tokens = np.concatenate(parts)
         starts = np.cumsum([0] + [len(part) for part in parts[:-1]])
-        for i in range(functions):
+        for i in range(SIGNATURE):
             least = np.minimum.reduceat(tokens * FACTORS[i] + OFFSETS[i], starts)
             lowest[i, rows] = np.minimum(lowest[i, rows], least)
 
@@ -105,14 +114,14 @@ def signatures(sets: list[np.ndarray], functions: int = SIGNATURE) -> np.ndarray
 def paths(minima: np.ndarray, walk: int) -> np.ndarray:
     """The node, for each set (row of ``minima``), that it reaches in every tree of a walk.
 
-    Trees share no minima and a tree picks none twice, so all steps are independent.
+    No tree picks a minimum twice.
     """
     depth, trees, width = WALKS[walk]
     rows = np.arange(len(minima))
     nodes = np.empty((len(minima), trees), np.uint64)
     for tree, seed in enumerate(SEEDS[:trees]):
         node = np.full(len(minima), seed, np.uint64)
-        left = np.tile(np.arange(tree * width, (tree + 1) * width), (len(minima), 1))
+        left = np.tile(WINDOWS[walk][tree], (len(minima), 1))
         for step in range(depth):
             pick = step + (mix(node) % np.uint64(width - step)).astype(np.int64)
             chosen = left[rows, pick]
@@ -125,23 +134,42 @@ def paths(minima: np.ndarray, walk: int) -> np.ndarray:
 FINGERPRINT = T.StructType([
     T.StructField("n_shingles", T.LongType()),
     T.StructField("set_key", T.BinaryType()),
-    T.StructField("sketch", T.BinaryType()),
-    T.StructField("nodes", T.ArrayType(T.LongType())),
+    T.StructField("minima", T.BinaryType()),
 ])
 
 
 @F.pandas_udf(FINGERPRINT)
 def fingerprint(texts: pd.Series) -> pd.DataFrame:
+    """Size, key and the low 16 bits of the minima of each text's set."""
     known = WordHashes()
-    sets = [shingles(text, known) for text in texts]
-    minima = signatures(sets)
-    nodes = paths(minima, 0)
-    return pd.DataFrame({
-        "n_shingles": [len(tokens) for tokens in sets],
-        "set_key": [hashlib.blake2b(tokens, digest_size=16).digest() if len(tokens) else None for tokens in sets],
-        "sketch": [row.astype(np.uint8).tobytes() for row in minima],
-        "nodes": nodes.tolist(),
-    })
+    sizes, keys, minima = [], [], []
+    for start in range(0, len(texts), HASHED_ROWS):
+        sets = [shingles(text, known) for text in texts[start:start + HASHED_ROWS]]
+        sizes += map(len, sets)
+        keys += [hashlib.blake2b(tokens, digest_size=16).digest() if len(tokens) else None for tokens in sets]
+        minima += [row.tobytes() for row in signatures(sets).astype(np.uint16)]
+    return pd.DataFrame({"n_shingles": sizes, "set_key": keys, "minima": minima})
+
+
+def unpacked(minima: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(minima), np.uint16).reshape(len(minima), SIGNATURE)
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def sketch(minima: pd.Series) -> pd.Series:
+    """Four bits of each minimum, sixteen minima to a number."""
+    bits = (unpacked(minima) & 15).astype(np.uint8)
+    return pd.Series(list((bits[:, ::2] | bits[:, 1::2] << 4).view(np.int64)))
+
+
+def sketches_agree(left: str, right: str):
+    """Whether two sketches agree on enough minima, in functions that Spark compiles."""
+    count = " + ".join(
+        # The lowest bit of every four becomes one if any of them differs.
+        f"bit_count(({x} | shiftright({x}, 1) | shiftright({x}, 2) | shiftright({x}, 3)) & {0x1111111111111111})"
+        for x in (f"({left}[{i}] ^ {right}[{i}])" for i in range(SKETCH_LONGS))
+    )
+    return F.expr(f"{count} <= {SIGNATURE - LEAST_AGREEING}")
 
 
 @F.pandas_udf(T.BinaryType())
@@ -154,14 +182,6 @@ def shingle_bytes(texts: pd.Series) -> pd.Series:
 shingle_bytes = shingle_bytes.asNondeterministic()
 
 
-@F.pandas_udf(T.BooleanType())
-def sketches_agree(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([
-        int((np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)).sum()) >= LEAST_AGREEING
-        for a, b in zip(left, right)
-    ], dtype=bool)
-
-
 @F.pandas_udf(T.BooleanType())
 def sets_similar(left: pd.Series, right: pd.Series) -> pd.Series:
     out = []
@@ -172,22 +192,30 @@ def sets_similar(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set keys that are similar: by sketch first, then on full sets."""
-    sketches = sets.select("set_key", "sketch", "n_shingles", "doc_id")
+SIMILAR_SIZE = "100 * least(a_n, b_n) >= 75 * greatest(a_n, b_n)"
+
+
+def likely_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set keys whose sizes and sketches allow a link, with their doc_ids."""
 
-    def side(name):
-        return sketches.select(*(F.col(c).alias(f"{name}_{c}") for c in sketches.columns))
+    def side(s):
+        return sets.select(F.col("set_key").alias(s), F.col("doc_id").alias(f"{s}_doc_id"),
+                           F.col("n_shingles").alias(f"{s}_n"), F.col("sketch").alias(f"{s}_sketch"))
 
-    likely = materialize(
-        pairs.join(side("a"), F.col("a") == F.col("a_set_key")).join(side("b"), F.col("b") == F.col("b_set_key"))
-        .where("100 * least(a_n_shingles, b_n_shingles) >= 75 * greatest(a_n_shingles, b_n_shingles)")
-        .where(sketches_agree("a_sketch", "b_sketch"))
+    return (
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .where(SIMILAR_SIZE).where(sketches_agree("a_sketch", "b_sketch"))
         .select("a", "b", "a_doc_id", "b_doc_id")
     )
-    needed = likely.select(F.col("a").alias("set_key"), F.col("a_doc_id").alias("doc_id")).union(
+
+
+def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b, a_doc_id, b_doc_id) that are similar on their full sets."""
+    likely = materialize(pairs)
+    # Written first, so that Spark knows its size when it plans how to pick the texts.
+    needed = materialize(likely.select(F.col("a").alias("set_key"), F.col("a_doc_id").alias("doc_id")).union(
         likely.select("b", "b_doc_id")
-    ).distinct()
+    ).distinct())
     full = (
         docs.select("doc_id", "text").join(needed, "doc_id")
         .select("set_key", shingle_bytes("text").alias("tokens"))
@@ -230,71 +258,58 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def members(sets: DataFrame) -> DataFrame:
-    return sets.select("*", F.posexplode("nodes").alias("tree", "node")).drop("nodes")
+def members(sets: DataFrame, walk: int) -> DataFrame:
+    """A row for every tree of the walk, with the node that the set reaches."""
+    return sets.select("*", F.posexplode(nodes(walk)).alias("tree", "node")).drop("minima")
 
 
-def walk_on(sets: DataFrame, docs: DataFrame, walk: int) -> DataFrame:
-    """``sets`` with the nodes that they reach in the trees of a deeper walk."""
-    _, trees, width = WALKS[walk]
+def nodes(walk: int):
+    """The nodes that sets reach in all trees of a walk, from their minima."""
 
-    @F.pandas_udf("set_key binary, nodes array<long>")
-    def reach(texts: pd.Series) -> pd.DataFrame:
-        known = WordHashes()
-        tokens = [shingles(text, known) for text in texts]
-        return pd.DataFrame({
-            "set_key": [hashlib.blake2b(t, digest_size=16).digest() for t in tokens],
-            "nodes": paths(signatures(tokens, trees * width), walk).tolist(),
-        })
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def reach(minima: pd.Series) -> pd.Series:
+        return pd.Series(list(paths(unpacked(minima).astype(np.uint64), walk)))
 
-    reached = (
-        docs.select("doc_id", "text").join(sets.select("doc_id"), "doc_id")
-        # Only the texts that the join picks are hashed, see shingle_bytes.
-        .select(reach.asNondeterministic()("text").alias("r"))
-        .groupBy("r.set_key").agg(F.first("r.nodes").alias("nodes"))
-    )
-    return materialize(sets.drop("nodes").join(reached, "set_key"))
+    return reach("minima")
 
 
 def pairs_across(inside: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets in one node but in different groups.
+    """Likely pairs (a, b, a_doc_id, b_doc_id) of sets in one node but in different groups.
 
     ``main`` is the node's largest group: as its sets are never compared with each other,
     only the other sets have to meet all members.
     """
     left, right = (
-        inside.select("tree", "node", F.col("set_key").alias(s), F.col("root").alias(f"{s}_root"),
-                      F.col("n_shingles").alias(f"{s}_n"), F.col("main").alias(f"{s}_main")) for s in "ab"
+        inside.select("tree", "node", F.col("set_key").alias(s), F.col("doc_id").alias(f"{s}_doc_id"),
+                      F.col("root").alias(f"{s}_root"), F.col("n_shingles").alias(f"{s}_n"),
+                      F.col("sketch").alias(f"{s}_sketch"), F.col("main").alias(f"{s}_main")) for s in "ab"
     )
     return (
         left.join(right.where("b_root <> b_main"), ["tree", "node"])
         .where("a_root <> b_root and (a_root = a_main or a < b)")
-        .where("100 * least(a_n, b_n) >= 75 * greatest(a_n, b_n)")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .where(SIMILAR_SIZE).where(sketches_agree("a_sketch", "b_sketch"))
+        .select("a", "b", "a_doc_id", "b_doc_id")
     )
 
 
 def similar_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """(set_key, root) for all sets linked with another, directly or through others."""
-    shared = members(sets).groupBy("tree", "node").agg(F.min("set_key").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    keys = members(sets.select("set_key", "minima"), 0)
+    shared = keys.groupBy("tree", "node").agg(F.min("set_key").alias("centre"), F.count("*").alias("n")).where("n > 1")
     stars = (
-        members(sets).join(shared, ["tree", "node"]).where("set_key <> centre")
+        keys.join(shared, ["tree", "node"]).where("set_key <> centre")
         .select(F.col("centre").alias("a"), F.col("set_key").alias("b")).distinct()
     )
-    links = confirm(stars, sets, docs)
+    links = confirm(likely_pairs(stars, sets), docs)
     # Only pairs from different groups can still change the outcome.
     walking = materialize(
-        sets.join(components(links), "set_key", "left")
-        .select("set_key", "doc_id", "n_shingles", "nodes", F.coalesce("root", "set_key").alias("root"))
+        sets.join(components(links), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     )
     rest = None
     for walk in range(len(WALKS)):
-        if walk:
-            walking = walk_on(walking.join(large, "set_key", "left_semi"), docs, walk)
-        here = members(walking)
         # n * n - squares is twice the number of pairs from different groups.
         mixed = materialize(
-            here.groupBy("tree", "node", "root").agg(F.count("*").alias("size"))
+            members(walking.select("root", "minima"), walk).groupBy("tree", "node", "root").agg(F.count("*").alias("size"))
             .groupBy("tree", "node").agg(
                 F.sum("size").alias("n"), F.sum(F.col("size") * F.col("size")).alias("squares"),
                 F.max(F.struct("size", "root")).getField("root").alias("main"),
@@ -302,13 +317,16 @@ def similar_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
         )
         last = walk == len(WALKS) - 1
         small = F.lit(True) if last else F.expr(f"n * n - squares <= {SMALL_NODE} * n")
-        pairs = pairs_across(here.join(mixed.where(small).select("tree", "node", "main"), ["tree", "node"]))
+        here = members(walking, walk)
+        pairs = materialize(
+            pairs_across(here.join(mixed.where(small).select("tree", "node", "main"), ["tree", "node"])).distinct()
+        )
         rest = pairs if rest is None else rest.union(pairs)
-        if not last:
-            large = materialize(here.join(mixed.where(~small), ["tree", "node"], "left_semi").select("set_key").distinct())
-            if large.isEmpty():
-                break
-    return components(links.union(confirm(rest.distinct(), sets, docs)))
+        if last or mixed.where(~small).isEmpty():
+            break
+        large = members(walking.select("set_key", "minima"), walk).join(mixed.where(~small), ["tree", "node"], "left_semi")
+        walking = materialize(walking.join(large.select("set_key").distinct(), "set_key", "left_semi"))
+    return components(links.union(confirm(rest.distinct(), docs)))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -327,7 +345,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Exact copies form one set before anything is compared.
     sets = materialize(
         prints.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "nodes")).alias("s")).select("set_key", "s.*")
+        .agg(F.min(F.struct("doc_id", "n_shingles", "minima")).alias("s")).select("set_key", "s.*")
+        .withColumn("sketch", sketch("minima"))
     )
     linked = similar_sets(sets, docs)
     smallest = sets.join(linked, "set_key").groupBy("root").agg(F.min("doc_id").alias("smallest"))
