@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from queuestream.session import new_run_dir
 
-SEGMENT = 65_536
-CHUNK = 16_384
-RECORDS_PER_FILE = 2_000
+# Characters of a segment; with the number of records it bounds the size of a file, which is read whole.
+SEGMENT = 4_096
+CHUNK = 2_048
+RECORDS_PER_FILE = 10_000
 RECORD_END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 RECORDS = (
@@ -97,7 +98,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write ``pages`` (page_id, url, html) as compressed WARC files below ``path``.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the smallest page_id
-    is stored and the others refer to it.  Null html counts as an empty payload.
+    is stored and the others refer to it.  Rows that repeat this page_id are stored too.  Null html
+    counts as an empty payload.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     pages = pages.select(

@@ -25,6 +25,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 ROLE, TEXT, END = 50_257, 50_258, 50_259
 MARKS = {ROLE: "<s>[INST]", TEXT: "[/INST]", END: "</s>"}
 CONTROL = re.compile(r"([<\[])(\\*)(/?s>|/?INST\]|\|[a-z_]+\|>)")
+WORD_END = re.compile(r"(?<=\S)[ \t\r\n]")
+# Matching the tokenizer's pattern on such a run takes a stack as deep as the run is long.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 TRAINED_ROLE = "assistant"
 
 
@@ -37,11 +40,11 @@ def unescape(text: str) -> str:
     return re.sub(r"([<\[])\\(\\*)(/?s>|/?INST\]|\|[a-z_]+\|>)", r"\1\2\3", text)
 
 
-@lru_cache(2)
-def encoding(rank_file: str) -> tiktoken.Encoding:
+@lru_cache(4)
+def encoding(rank_file: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("chat", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def rank_path(folder: str | None = None) -> str:
@@ -49,8 +52,32 @@ def rank_path(folder: str | None = None) -> str:
 
 
 def pieces(text: str, size: int = 100_000) -> list[str]:
-    """A long text in parts that the tokenizer takes without deep recursion."""
-    return [text[i:i + size] for i in range(0, len(text), size)]
+    """A long text in parts whose tokens, taken together, are those of the whole text.
+
+    A part ends where white space follows a word, which always ends a token; a single word or
+    run of white space is never cut, however long.
+    """
+    parts, start = [], 0
+    while cut := WORD_END.search(text, start + size):
+        parts.append(text[start:cut.start()])
+        start = cut.start()
+    return [*parts, text[start:]]
+
+
+def token_ids(text: str, rank_file: str) -> list[int]:
+    """The ids of a text of any length."""
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        # The last white space before a word is matched with the word or by itself.
+        end = run.end() - (run.end() < len(text))
+        ids += ordinary_ids(text[start:run.start()], rank_file)
+        ids += encoding(rank_file, r"(?s:.+)").encode_ordinary(text[run.start():end])
+        start = end
+    return ids + ordinary_ids(text[start:], rank_file)
+
+
+def ordinary_ids(text: str, rank_file: str) -> list[int]:
+    return [i for part in pieces(text) for i in encoding(rank_file).encode_ordinary(part)]
 
 
 def format_turns(turns: DataFrame, rank_file: str) -> DataFrame:
@@ -64,11 +91,9 @@ def format_turns(turns: DataFrame, rank_file: str) -> DataFrame:
 
     @F.pandas_udf("ids array<int>, before int, trained int")
     def encode(roles: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        tokens = encoding(rank_file)
         rows = []
         for role, text in zip(roles, texts):
-            name = tokens.encode_ordinary(escape(role))
-            body = [i for part in pieces(escape(text)) for i in tokens.encode_ordinary(part)]
+            name, body = token_ids(escape(role), rank_file), token_ids(escape(text), rank_file)
             rows.append(([ROLE, *name, TEXT, *body, END], len(name) + 2, len(body) if role == TRAINED_ROLE else 0))
         return pd.DataFrame(rows, columns=["ids", "before", "trained"])
 

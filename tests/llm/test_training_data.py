@@ -192,6 +192,22 @@ def test_chat_reads_back_and_masks_only_answers(spark):
         assert not re.search(r"</?s>|\[/?INST\]", chat.escape(text))
 
 
+@pytest.mark.parametrize("text", [
+    "", "  ", "ab " * 50, "a  b\n\n c\t\td" * 9, "it's 12,5\u3000\u00e9t\u00e9 \x1c x" * 7, "a" * 60 + " " * 60 + "b ", " \n" * 40 + "c",
+])
+def test_parts_of_a_long_text_give_the_tokens_of_the_whole(text):
+    tokens = chat.encoding(chat.rank_path())
+    for size in (1, 2, 7, 30):
+        parts = chat.pieces(text, size)
+        assert "".join(parts) == text
+        assert [i for part in parts for i in tokens.encode_ordinary(part)] == tokens.encode_ordinary(text)
+
+
+@pytest.mark.parametrize("text", [" " * 20_000, "a" + " \n" * 9_000 + "b c", "\t" * 12_000 + "b" + " " * 11_000 + "\n1"])
+def test_long_runs_of_white_space_keep_their_tokens(text):
+    assert chat.token_ids(text, chat.rank_path()) == chat.encoding(chat.rank_path()).encode_ordinary(text)
+
+
 def test_searches_equal_brute_force(spark):
     rand = np.random.default_rng(5)
     values = np.concatenate([rand.standard_normal((300, 8)), np.tile(rand.standard_normal(8), (40, 1))])
