@@ -25,6 +25,8 @@ from queuestream.session import new_run_dir
 SEGMENT = 4_096
 CHUNK = 2_048
 RECORDS_PER_FILE = 10_000
+# Characters or bytes gathered before rows are passed on.
+HELD = 8_000_000
 RECORD_END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 RECORDS = (
@@ -112,11 +114,17 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     def build(batches):
         for batch in batches:
+            lines, held = [], 0
             for page_id, url, text, first, hashed in batch.itertuples(index=False):
                 page_id = None if pd.isna(page_id) else int(page_id)
                 first = None if pd.isna(first) or int(first) == page_id else int(first)
                 digest = base64.b32encode(bytes.fromhex(hashed)).decode()
-                yield pd.DataFrame({"value": page_records(page_id, url, text, first, digest)})
+                lines += page_records(page_id, url, text, first, digest)
+                held += len(text)
+                if held > HELD:
+                    yield pd.DataFrame({"value": lines})
+                    lines, held = [], 0
+            yield pd.DataFrame({"value": lines}, dtype=object)
 
     (
         pages.join(repeated, "hash", "left").select("page_id", "url", "html", "first", "hash")
@@ -168,7 +176,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                         number(headers, "warc-segment-number") or 1, number(headers, "warc-segment-total-length"), block,
                     ))
                     held += len(block)
-                    if held > 8_000_000:
+                    if held > HELD:
                         yield frame(rows)
                         rows, held = [], 0
                 yield frame(rows)
