@@ -4,9 +4,9 @@ Each distinct set of five-word shingles walks several independent trees: at ever
 minwise token, picked by the node's own hash, chooses the branch, so similar sets tend to
 stay together.  Within a node, sets are first linked to one centre, which joins groups of
 copies with few comparisons; nodes that still hold several groups are then compared
-across groups if that takes few comparisons.  The sets of all other nodes walk more and
-deeper trees.  All walks use the minima that one pass over the texts finds, a short sketch
-made of them keeps unlike pairs from leaving a node, and every link is confirmed on the
+across groups if that takes few comparisons.  The sets of all other nodes are compared where
+they share one of their rarest shingles, as any two linked sets do.  A short sketch made of
+the minima keeps unlike pairs from leaving a comparison, and every link is confirmed on the
 full sets.
 """
 
@@ -28,10 +28,9 @@ SIGNATURE = 128
 HASHED_TOGETHER = 16_384
 HASHED_ROWS = 500
 REMEMBERED_WORDS = 500_000
-# Depth, number of trees, and minima that each tree may pick from.  The first walk's trees share
-# no minima.  A pair of similarity 0.75 parts in all trees of a walk with a probability of at
-# most 1 in 10,000, which counts that deeper trees share minima.
-WALKS = ((3, 18, 7), (5, 60, 10), (8, 200, 12))
+# The trees share no minima.  A pair of similarity 0.75 parts in all of them with a probability
+# of at most 1 in 10,000.
+DEPTH, TREES, WIDTH = 3, 18, 7
 # A node is compared at once if that takes at most half as many comparisons for each member.
 SMALL_NODE = 64
 # A sketch holds four bits of each minimum.  A pair at the threshold agrees on 98 of 128 on
@@ -42,12 +41,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = _random.integers(0, 2**63, SIGNATURE, dtype=np.uint64)
-SEEDS = _random.integers(1, 2**63, max(trees for _, trees, _ in WALKS), dtype=np.uint64)
-WINDOWS = [
-    [np.arange(tree * width, (tree + 1) * width) if walk == 0 else _random.permutation(SIGNATURE)[:width]
-     for tree in range(trees)]
-    for walk, (_, trees, width) in enumerate(WALKS)
-]
+SEEDS = _random.integers(1, 2**63, TREES, dtype=np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -111,19 +105,18 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return minima
 
 
-def paths(minima: np.ndarray, walk: int) -> np.ndarray:
-    """The node, for each set (row of ``minima``), that it reaches in every tree of a walk.
+def paths(minima: np.ndarray) -> np.ndarray:
+    """The node, for each set (row of ``minima``), that it reaches in every tree.
 
-    No tree picks a minimum twice.
+    No tree picks a minimum twice.  Trees start from different seeds and share no nodes.
     """
-    depth, trees, width = WALKS[walk]
     rows = np.arange(len(minima))
-    nodes = np.empty((len(minima), trees), np.uint64)
-    for tree, seed in enumerate(SEEDS[:trees]):
+    nodes = np.empty((len(minima), TREES), np.uint64)
+    for tree, seed in enumerate(SEEDS):
         node = np.full(len(minima), seed, np.uint64)
-        left = np.tile(WINDOWS[walk][tree], (len(minima), 1))
-        for step in range(depth):
-            pick = step + (mix(node) % np.uint64(width - step)).astype(np.int64)
+        left = np.tile(np.arange(tree * WIDTH, (tree + 1) * WIDTH), (len(minima), 1))
+        for step in range(DEPTH):
+            pick = step + (mix(node) % np.uint64(WIDTH - step)).astype(np.int64)
             chosen = left[rows, pick]
             left[rows, pick] = left[:, step]
             node = mix(node * MULTIPLIER + minima[rows, chosen])
@@ -193,6 +186,9 @@ def sets_similar(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 SIMILAR_SIZE = "100 * least(a_n, b_n) >= 75 * greatest(a_n, b_n)"
+# Linked sets have 3/7 of the sum of their sizes in common.  If the first shingle that both have
+# is at these places, only it and what follows it can be common.
+ENOUGH_LEFT = "7 * (1 + least(a_n - a_place, b_n - b_place)) >= 3 * (a_n + b_n)"
 
 
 def likely_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -209,6 +205,17 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def full_sets(needed: DataFrame, docs: DataFrame) -> DataFrame:
+    """(set_key, tokens) of the sets in ``needed`` (set_key, doc_id), from their texts."""
+    return (
+        docs.select("doc_id", "text").join(needed, "doc_id")
+        .select("set_key", shingle_bytes("text").alias("tokens"))
+        # A repeated doc_id may bring another text; the key tells which one is meant.
+        .where(F.col("set_key") == set_key("tokens"))
+        .groupBy("set_key").agg(F.first("tokens").alias("tokens"))
+    )
+
+
 def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b, a_doc_id, b_doc_id) that are similar on their full sets."""
     likely = materialize(pairs)
@@ -216,13 +223,7 @@ def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     needed = materialize(likely.select(F.col("a").alias("set_key"), F.col("a_doc_id").alias("doc_id")).union(
         likely.select("b", "b_doc_id")
     ).distinct())
-    full = (
-        docs.select("doc_id", "text").join(needed, "doc_id")
-        .select("set_key", shingle_bytes("text").alias("tokens"))
-        # A repeated doc_id may bring another text; the key tells which one is meant.
-        .where(F.col("set_key") == set_key("tokens"))
-        .groupBy("set_key").agg(F.first("tokens").alias("tokens"))
-    )
+    full = full_sets(needed, docs)
     return materialize(
         likely.join(full.select(F.col("set_key").alias("a"), F.col("tokens").alias("a_tokens")), "a")
         .join(full.select(F.col("set_key").alias("b"), F.col("tokens").alias("b_tokens")), "b")
@@ -258,19 +259,50 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def members(sets: DataFrame, walk: int) -> DataFrame:
-    """A row for every tree of the walk, with the node that the set reaches."""
-    return sets.select("*", F.posexplode(nodes(walk)).alias("tree", "node")).drop("minima")
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def reached(minima: pd.Series) -> pd.Series:
+    """The nodes that sets reach in all trees, from their minima."""
+    return pd.Series(list(paths(unpacked(minima).astype(np.uint64))))
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def numbers(tokens: pd.Series) -> pd.Series:
+    return pd.Series([np.frombuffer(t, np.int64) for t in tokens])
+
 
+def rarest_shingles(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """(set_key, node, place): the shingles of each set that a linked set may have as its first.
+
+    Each set's shingles are put in order, those in the fewest of ``sets`` first; ``place`` counts
+    from 1.  Linked sets have three quarters of either in common, so their first common
+    shingle is within the first quarter or next after it.  Shingles of one set alone take up
+    places but are left out.
+    """
+    full = materialize(full_sets(sets.select("set_key", "doc_id"), docs))
+    rows = full.select("set_key", F.explode(numbers("tokens")).alias("node"))
+    shared = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = (
+        rows.join(shared, "node").groupBy("set_key").agg(F.sort_array(F.collect_list(F.struct("n", "node"))).alias("common"))
+        .join(sets.select("set_key", "n_shingles"), "set_key")
+    )
+    return (
+        ordered.select("set_key", "n_shingles", F.size("common").alias("n_common"), F.posexplode("common"))
+        .select("set_key", "col.node", (F.col("n_shingles") - F.col("n_common") + F.col("pos") + 1).alias("place"), "n_shingles")
+        .where("4 * (place - 1) <= n_shingles").drop("n_shingles")
+    )
 
-def nodes(walk: int):
-    """The nodes that sets reach in all trees of a walk, from their minima."""
 
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def reach(minima: pd.Series) -> pd.Series:
-        return pd.Series(list(paths(unpacked(minima).astype(np.uint64), walk)))
+def mixed_nodes(inside: DataFrame) -> DataFrame:
+    """Nodes with sets of several groups: n, main (the largest group) and squares.
 
-    return reach("minima")
+    n * n - squares is twice the number of pairs from different groups.
+    """
+    return (
+        inside.groupBy("node", "root").agg(F.count("*").alias("size")).groupBy("node").agg(
+            F.sum("size").alias("n"), F.sum(F.col("size") * F.col("size")).alias("squares"),
+            F.max(F.struct("size", "root")).getField("root").alias("main"),
+        ).where("n * n > squares")
+    )
 
 
 def pairs_across(inside: DataFrame) -> DataFrame:
@@ -280,53 +312,45 @@ def pairs_across(inside: DataFrame) -> DataFrame:
     only the other sets have to meet all members.
     """
     left, right = (
-        inside.select("tree", "node", F.col("set_key").alias(s), F.col("doc_id").alias(f"{s}_doc_id"),
-                      F.col("root").alias(f"{s}_root"), F.col("n_shingles").alias(f"{s}_n"),
+        inside.select("node", F.col("set_key").alias(s), F.col("doc_id").alias(f"{s}_doc_id"),
+                      F.col("root").alias(f"{s}_root"), F.col("n_shingles").alias(f"{s}_n"), F.col("place").alias(f"{s}_place"),
                       F.col("sketch").alias(f"{s}_sketch"), F.col("main").alias(f"{s}_main")) for s in "ab"
     )
     return (
-        left.join(right.where("b_root <> b_main"), ["tree", "node"])
+        left.join(right.where("b_root <> b_main"), "node")
         .where("a_root <> b_root and (a_root = a_main or a < b)")
-        .where(SIMILAR_SIZE).where(sketches_agree("a_sketch", "b_sketch"))
-        .select("a", "b", "a_doc_id", "b_doc_id")
+        .where(ENOUGH_LEFT).where(sketches_agree("a_sketch", "b_sketch"))
+        .select("a", "b", "a_doc_id", "b_doc_id").distinct()
     )
 
 
 def similar_sets(sets: DataFrame, docs: DataFrame) -> DataFrame:
     """(set_key, root) for all sets linked with another, directly or through others."""
-    keys = members(sets.select("set_key", "minima"), 0)
-    shared = keys.groupBy("tree", "node").agg(F.min("set_key").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    keys = sets.select("set_key", F.explode(reached("minima")).alias("node"))
+    shared = materialize(keys.join(keys.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "node"))
+    # What most copies were made from has the minima that most of them have, and meets the most
+    # sets over all trees.  As a centre it is linked with more of them than any other.
+    met = shared.groupBy("set_key").agg(F.sum("n").alias("met"))
+    centres = shared.join(met, "set_key").groupBy("node").agg(F.max(F.struct("met", "set_key")).getField("set_key").alias("centre"))
     stars = (
-        keys.join(shared, ["tree", "node"]).where("set_key <> centre")
+        shared.join(centres, "node").where("set_key <> centre")
         .select(F.col("centre").alias("a"), F.col("set_key").alias("b")).distinct()
     )
     links = confirm(likely_pairs(stars, sets), docs)
     # Only pairs from different groups can still change the outcome.
-    walking = materialize(
-        sets.join(components(links), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    grouped = materialize(
+        sets.drop("minima").join(components(links), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     )
-    rest = None
-    for walk in range(len(WALKS)):
-        # n * n - squares is twice the number of pairs from different groups.
-        mixed = materialize(
-            members(walking.select("root", "minima"), walk).groupBy("tree", "node", "root").agg(F.count("*").alias("size"))
-            .groupBy("tree", "node").agg(
-                F.sum("size").alias("n"), F.sum(F.col("size") * F.col("size")).alias("squares"),
-                F.max(F.struct("size", "root")).getField("root").alias("main"),
-            ).where("n * n > squares")
-        )
-        last = walk == len(WALKS) - 1
-        small = F.lit(True) if last else F.expr(f"n * n - squares <= {SMALL_NODE} * n")
-        here = members(walking, walk)
-        pairs = materialize(
-            pairs_across(here.join(mixed.where(small).select("tree", "node", "main"), ["tree", "node"])).distinct()
-        )
-        rest = pairs if rest is None else rest.union(pairs)
-        if last or mixed.where(~small).isEmpty():
-            break
-        large = members(walking.select("set_key", "minima"), walk).join(mixed.where(~small), ["tree", "node"], "left_semi")
-        walking = materialize(walking.join(large.select("set_key").distinct(), "set_key", "left_semi"))
-    return components(links.union(confirm(rest.distinct(), docs)))
+    inside = materialize(shared.select("node", "set_key").join(grouped, "set_key").withColumn("place", F.lit(1)))
+    mixed = materialize(mixed_nodes(inside))
+    small = F.expr(f"n * n - squares <= {SMALL_NODE} * n")
+    pairs = materialize(pairs_across(inside.join(mixed.where(small).select("node", "main"), "node")))
+    large = inside.select("set_key", "node").join(mixed.where(~small), "node", "left_semi")
+    crowded = materialize(grouped.join(large.select("set_key").distinct(), "set_key", "left_semi"))
+    if not crowded.isEmpty():
+        first = materialize(crowded.join(rarest_shingles(crowded, docs), "set_key"))
+        pairs = pairs.union(pairs_across(first.join(mixed_nodes(first).select("node", "main"), "node"))).distinct()
+    return components(links.union(confirm(pairs, docs)))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -144,6 +144,35 @@ def test_near_duplicates_among_texts_with_a_long_shared_passage(spark):
     assert [r.component_id for r in rows] == [i - i % 2 for i in range(len(texts))]
 
 
+def test_a_large_group_of_near_copies_is_compared_in_few_pairs(spark, monkeypatch):
+    rand = random.Random(11)
+    original = [f"w{i}" for i in range(150)]
+
+    def copy(changes):
+        words = list(original)
+        for place in rand.sample(range(150), changes):
+            words[place] = f"x{rand.randrange(10**9)}"
+        return " ".join(words)
+
+    # Made up for the test: with two changed words a copy is linked with the original, with eight it is not.
+    texts = [" ".join(original)] + [copy(2) for _ in range(300)] + [copy(8) for _ in range(300)]
+    compared, confirm = [], near_duplicates.confirm
+
+    def counted(pairs, docs):
+        compared.append(pairs.count())
+        return confirm(pairs, docs)
+
+    monkeypatch.setattr(near_duplicates, "confirm", counted)
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    assert sum(compared) < 20 * len(texts)
+    sets = [set(near_duplicates.shingles(t, near_duplicates.WordHashes()).tolist()) for t in texts]
+    found = {r.doc_id: r.component_id for r in rows}
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            assert found[i] == found[j] or 100 * len(a & b) < 75 * len(a | b)
+    assert all(found[i] == 0 for i in range(301))
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, ["a"]).limit(0)).count() == 0
 
