@@ -15,6 +15,7 @@ from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -171,13 +172,17 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def encode_all(texts: pd.Series, pieces: PieceCodec) -> pd.Series:
+    """The ids of every text as an array of four bytes an id, as many texts are held at once."""
+    return pd.Series([np.array(pieces.encode(text or ""), np.int32) for text in texts], dtype=object)
+
+
 def encode_texts(docs: DataFrame, model_file: str, column: str = "text") -> DataFrame:
     """``docs`` with ``piece_ids``, the ids of the whole text; null and empty texts have none."""
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        pieces = codec(model_file)
-        return pd.Series([pieces.encode(text or "") for text in texts])
+        return encode_all(texts, codec(model_file))
 
     return docs.withColumn("piece_ids", encode(F.col(column).cast("string")))
 
@@ -195,8 +200,7 @@ def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
                     hashlib.sha256(",".join(map(pieces.numbers.__getitem__, ids)).encode()).hexdigest(),
                     hashlib.sha256(pieces.decode(ids).encode()).hexdigest(),
                 )
-                # Ids straight from the encoder are lists, ids read from a table are arrays.
-                for ids in (row if isinstance(row, list) else row.tolist() for row in encoded)
+                for ids in (row.tolist() for row in encoded)
             ],
             columns=["n_tokens", "ids_sha256", "decoded_sha256"],
         )

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -287,3 +288,11 @@ def test_piece_digests_equal_the_library(spark):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
+def test_ids_of_many_texts_take_four_bytes_each():
+    codec = pieces.codec(pieces.model_path())
+    texts = ["one two three", None, "", "one"]
+    found = pieces.encode_all(pd.Series(texts), codec)
+    assert [ids.nbytes for ids in found] == [4 * len(codec.encode(t or "")) for t in texts]
+    assert [ids.tolist() for ids in found] == [codec.encode(t or "") for t in texts]
